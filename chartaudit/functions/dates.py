@@ -27,7 +27,7 @@ def _c(col: Column | str) -> Column:
 
 def day_as_written(col: Column | str) -> Column:
     """The calendar day of the first ten characters, or null."""
-    return F.try_to_date(F.substring(_c(col), 1, 10), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.substring(_c(col), 1, 10), "yyyy-MM-dd")
 
 
 def parse_timestamp(col: Column | str) -> Column:
