@@ -302,3 +302,128 @@ def metadata_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the path and time of the file it came from."""
     return D.metadata_merge(_docs(spark, data_dir)).select("id", "ipp", "context", "file_path",
                                                            "file_modified")
+
+
+# -------------------------------------------------------------- analytics
+
+def code_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stays per diagnosis category and admission year."""
+    from chartaudit.plans.analytics import code_frequency as run
+
+    return run(_docs(spark, data_dir))
+
+
+def group_severity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stays and mean length per billing group root and severity."""
+    from chartaudit.plans.analytics import group_severity_profile as run
+
+    t = ClinicalTables(spark, data_dir)
+    return run(t.documents(), t.billing_groups())
+
+
+def stay_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of stay length per group."""
+    from chartaudit.plans.analytics import stay_length_quantiles as run
+
+    t = ClinicalTables(spark, data_dir)
+    return run(t.documents(), t.billing_groups())
+
+
+def tag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of body sentences free of each context, per document type."""
+    from chartaudit.plans.analytics import tag_profile as run
+
+    return run(sentence_unnest(spark, data_dir))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current documents indexed more than 30 days after their day."""
+    from chartaudit.plans.analytics import late_arrivals as run
+
+    return run(_docs(spark, data_dir), 30)
+
+
+def date_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the document dates are written, per source and field."""
+    from chartaudit.plans.analytics import date_format_audit as run
+
+    return run(_docs(spark, data_dir))
+
+
+def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents stored more than once within one version."""
+    from chartaudit.plans.analytics import duplicate_documents as run
+
+    return run(_docs(spark, data_dir))
+
+
+def rule_code_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each rule code, the current stays already coded with it."""
+    from chartaudit.plans.analytics import rule_code_usage as run
+
+    t = ClinicalTables(spark, data_dir)
+    return run(t.rules(), t.documents())
+
+
+def stay_group_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stays with several or blank billing groups."""
+    from chartaudit.plans.analytics import stay_group_conflicts as run
+
+    return run(ClinicalTables(spark, data_dir).billing_groups())
+
+
+def patient_stay_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stays disagreeing between patient records and billing documents."""
+    from chartaudit.plans.analytics import patient_stay_consistency as run
+
+    t = ClinicalTables(spark, data_dir)
+    return run(t.patients(), t.documents())
+
+
+def patient_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient's stays and reports in date order."""
+    from chartaudit.plans.patients import patient_timeline as run
+
+    return run(_docs(spark, data_dir))
+
+
+def overlapping_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of overlapping stays of one patient."""
+    from chartaudit.plans.patients import overlapping_stays as run
+
+    return run(_docs(spark, data_dir))
+
+
+def stay_episode_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Care episodes of stays at most one day apart."""
+    from chartaudit.plans.patients import stay_episode_chains as run
+
+    return run(_docs(spark, data_dir), 1)
+
+
+def orphan_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports that fall in no stay of their patient."""
+    from chartaudit.plans.patients import orphan_reports as run
+
+    return run(_docs(spark, data_dir))
+
+
+def stay_document_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports per stay, directly and through the anaesthesia look-back."""
+    from chartaudit.plans.patients import stay_document_coverage as run
+
+    return run(_docs(spark, data_dir))
+
+
+def patient_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patient ids linked by shared documents (placeholder ignored)."""
+    from chartaudit.plans.patients import patient_identity_groups as run
+
+    return run(_docs(spark, data_dir))
+
+
+def rule_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule sheet check; clean and set-aside rules are written as tables."""
+    from chartaudit.plans.ingest import validate_rules
+
+    return validate_rules(ClinicalTables(spark, data_dir).rules(), work_dir(spark, "rule_validation"))
