@@ -427,3 +427,54 @@ def rule_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     from chartaudit.plans.ingest import validate_rules
 
     return validate_rules(ClinicalTables(spark, data_dir).rules(), work_dir(spark, "rule_validation"))
+
+
+# ------------------------------------------------------------------ files
+
+def rule_workbook_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule rows of the first sheet of every rule workbook."""
+    from chartaudit.sources.files import rule_workbook_rows
+
+    return rule_workbook_rows(ClinicalTables(spark, data_dir).files())
+
+
+def stays_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stay rows of every semicolon-separated stay export."""
+    from chartaudit.sources.files import stay_csv_rows
+
+    return stay_csv_rows(ClinicalTables(spark, data_dir).files())
+
+
+def text_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text file decoded whole."""
+    from chartaudit.sources.files import text_files
+
+    return text_files(ClinicalTables(spark, data_dir).files())
+
+
+def schema_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns present in only one of an expected CSV and its output."""
+    from chartaudit.plans.reconcile import schema_diff as run
+
+    return run(ClinicalTables(spark, data_dir).files())
+
+
+def dataset_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected run folder against the output folder (10 % text threshold)."""
+    from chartaudit.plans.reconcile import dataset_diff as run
+
+    return run(ClinicalTables(spark, data_dir).files(), 10.0)
+
+
+def cell_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Differing fields between the current and the 2024_06 documents."""
+    from chartaudit.plans.reconcile import document_versions_diff
+
+    return document_versions_diff(_docs(spark, data_dir))
+
+
+def text_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changed characters of each text since the 2024_06 snapshot."""
+    from chartaudit.plans.reconcile import text_diff as run
+
+    return run(_docs(spark, data_dir), threshold=0.0)
