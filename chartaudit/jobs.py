@@ -478,3 +478,83 @@ def text_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     from chartaudit.plans.reconcile import text_diff as run
 
     return run(_docs(spark, data_dir), threshold=0.0)
+
+
+# ----------------------------------------------------- ingest and export
+
+def document_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validated document table, bad rows quarantined."""
+    from chartaudit.plans.ingest import document_ingest as run
+
+    return run(_docs(spark, data_dir), work_dir(spark, "document_ingest"))
+
+
+def patient_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validated patient tables, one per collection version."""
+    from chartaudit.plans.ingest import patient_ingest as run
+
+    return run(ClinicalTables(spark, data_dir).patients(), work_dir(spark, "patient_ingest"))
+
+
+def document_version_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest-document table after merging both collection versions."""
+    from chartaudit.plans.ingest import document_version_merge as run
+
+    return run(_docs(spark, data_dir), work_dir(spark, "document_version_merge"))
+
+
+def stay_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stay table after upserting the stays of both versions."""
+    from chartaudit.plans.ingest import stay_table_upsert as run
+
+    return run(_docs(spark, data_dir), work_dir(spark, "stay_table_upsert"))
+
+
+def text_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report lines written to a text folder and counted back."""
+    from chartaudit.sources.sinks import write_text
+
+    docs = D.drop_copies(version(_docs(spark, data_dir)).where(F.col("source") == "CR"))
+    lines = docs.where(F.col("texte").isNotNull()).select(F.explode(F.split("texte", "\n")).alias("value"))
+    folder = work_dir(spark, "text_export") + "/texts"
+    write_text(lines, folder, "overwrite")
+    return (spark.read.text(folder).groupBy(F.col("value").alias("line"))
+            .agg(F.count(F.lit(1)).alias("occurrences")))
+
+
+def audit_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Findings of the default period as a flat table and one workbook per
+    billing group."""
+    from chartaudit.sources.sinks import export_workbooks
+
+    out = work_dir(spark, "audit_report_export")
+    findings = A.write_findings(_audit(spark, data_dir).findings(VIEWER_URL), out + "/findings")
+    return export_workbooks(findings, out + "/workbooks", list(A.FINDING_COLUMNS))
+
+
+#: Rule workbooks compared by default.
+RULES_A, RULES_B = "runs/2023_s2/keywords.xlsx", "runs/2024_s1/keywords.xlsx"
+
+
+def rule_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Findings gained or lost between two rule workbooks."""
+    from chartaudit.sources.files import rule_workbook_rows
+
+    t = ClinicalTables(spark, data_dir)
+    rows = rule_workbook_rows(t.files().where(F.col("path").isin(RULES_A, RULES_B)))
+    rows = rows.where(F.col("keyword").isNotNull())
+    a = rows.where(F.col("path") == RULES_A)
+    b = rows.where(F.col("path") == RULES_B)
+    return A.compare_rule_sets(t.documents(), t.billing_groups(), a, b, AUDIT_START, AUDIT_END, AUDIT_TAGS)
+
+
+def stored_query_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored billing-group query of the audit period, parameters bound."""
+    import datetime as dt
+
+    from chartaudit.sources.sql import run_stored_query, stored_query_path
+
+    return run_stored_query(
+        spark, stored_query_path("stay_groups_for_period"),
+        {"start_day": dt.date.fromisoformat(AUDIT_START), "end_day": dt.date.fromisoformat(AUDIT_END)},
+        {"billing_groups": ClinicalTables(spark, data_dir).billing_groups()})

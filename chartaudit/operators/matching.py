@@ -130,6 +130,10 @@ def keyword_matches(sentences: DataFrame, clauses: DataFrame, text: str = "sente
     ``distinct_on`` is given, rows are de-duplicated on those columns plus
     the keyword, which also merges two branches matching one sentence."""
     s = sentences.filter(F.col(text).isNotNull()).withColumn(TOKENS, tokens(text))
+    # The clause table is small but read by several planning steps; store
+    # it once in the shared checkpoint folder.
+    checkpoint_root(sentences.sparkSession)
+    clauses = clauses.checkpoint(eager=True)
 
     branch_info = clauses.groupBy("keyword", "branch").agg(F.max(~F.col("negated")).alias("has_positive"))
     facts = clauses.agg(
@@ -143,7 +147,6 @@ def keyword_matches(sentences: DataFrame, clauses: DataFrame, text: str = "sente
 
     # Fuzzy clauses: expand to exact vocabulary tokens, materialised once.
     if fuzzy_edits is not None:
-        checkpoint_root(sentences.sparkSession)
         fuzzy = clauses.filter(F.col("kind") == "fuzzy").select(
             "keyword", "branch", "clause", F.col("terms")[0].alias("term"), "distance")
         expansions = fuzzy_expansions(s.select(TOKENS), fuzzy, int(fuzzy_edits)).checkpoint(eager=True)
@@ -170,7 +173,7 @@ def keyword_matches(sentences: DataFrame, clauses: DataFrame, text: str = "sente
                    .when(a["_rank"] == 2, F.transform(a["expansions"], lambda x: F.concat(F.lit("t:"), x)))
                    .otherwise(F.array(F.lit("*"))))
     anchors = branches.select("keyword", "_clauses", F.explode(anchor_keys).alias("_key"))
-    anchors = broadcast_if_small(anchors)
+    anchors = broadcast_if_small(anchors.checkpoint(eager=True))
 
     keys = F.transform(F.array_distinct(F.col(TOKENS)), lambda t: F.concat(F.lit("t:"), t))
     if prefix_lengths:

@@ -64,9 +64,11 @@ class Audit:
                  max_period_days: int | None = MAX_PERIOD_DAYS):
         for start, end in periods:
             check_period(start, end, max_period_days)
+        checkpoint_root(docs.sparkSession)
         self.docs = docs
         self.billing_groups = billing_groups
-        self.rules = rules
+        # Rules may come from parsed workbooks; read them once.
+        self.rules = rules.select("keyword", "codes").checkpoint(eager=True)
         self.periods = list(periods)
         self.tags = _check_tags(tags)
         self.lookback_type = lookback_type
@@ -218,11 +220,11 @@ def compare_rule_sets(docs: DataFrame, billing_groups: DataFrame | None, rules_a
     pairs = audit.pairs().select("code_visite", "diagcodes", "id", "sentence", "keyword")
     key = ["code_visite", "id", "sentence", "keyword", "codes"]
 
-    def side(rules: DataFrame) -> DataFrame:
+    def side(rules: DataFrame, label: str) -> DataFrame:
         r = clean_rules(rules).select("keyword", "codes", "rule_codes")
         return (pairs.join(F.broadcast(r), "keyword").where(~codes_overlap("diagcodes", "rule_codes"))
-                .select(*key).distinct())
+                .select(*key, F.lit(label).alias("side")))
 
-    a, b = side(rules_a), side(rules_b)
-    return (a.exceptAll(b).withColumn("side", F.lit("a"))
-            .unionByName(b.exceptAll(a).withColumn("side", F.lit("b"))))
+    both_sides = side(rules_a, "a").unionByName(side(rules_b, "b"))
+    sides = both_sides.groupBy(*key).agg(F.collect_set("side").alias("_sides"))
+    return sides.where(F.size("_sides") == 1).select(*key, F.col("_sides")[0].alias("side"))

@@ -18,3 +18,139 @@ def validate_rules(rules: DataFrame, out_dir: str) -> DataFrame:
     spark = rules.sparkSession
     clean = spark.read.parquet(f"{out_dir}/clean").withColumn("problem", F.lit(None).cast("string"))
     return clean.unionByName(spark.read.parquet(f"{out_dir}/quarantine"))
+
+
+# ------------------------------------------------------------- documents
+
+def _read_back(spark, path: str, schema) -> DataFrame:
+    return spark.read.schema(schema).parquet(path)
+
+
+def document_ingest(docs: DataFrame, out_dir: str) -> DataFrame:
+    """Validate a document export and write it.
+
+    Rows without a patient (``no_patient``) or with an unreadable start day
+    (``bad_date``) go to ``out_dir/quarantine`` with their reason. The other
+    rows, copies written once, go to ``out_dir/documents`` partitioned by
+    context and source, with ``doc_day`` and ``end_day`` (days as written).
+    A rerun replaces both tables."""
+    from chartaudit.functions.dates import day_as_written
+    from chartaudit.operators.documents import drop_copies
+
+    reason = (F.when(F.col("ipp").isNull() | (F.trim("ipp") == ""), "no_patient")
+              .when(day_as_written("dateDebut").isNull(), "bad_date"))
+    tagged = docs.withColumn("reason", reason)
+    tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    clean = (drop_copies(tagged.where(F.col("reason").isNull()).drop("reason"))
+             .withColumn("doc_day", day_as_written("dateDebut"))
+             .withColumn("end_day", day_as_written("dateFin")))
+    clean.write.mode("overwrite").partitionBy("context", "source").parquet(f"{out_dir}/documents")
+    stored = _read_back(docs.sparkSession, f"{out_dir}/documents", clean.schema)
+    return stored.select("id", "ipp", "source", "context", "doc_day", "end_day", "indexed_at")
+
+
+def patient_ingest(patients: DataFrame, out_dir: str) -> DataFrame:
+    """Validate patient records and write one clean table per version.
+
+    A record is set aside (``bad_stay_date``) when a stay's admission or
+    discharge does not start with a valid date. Copies are written once.
+    Returned: per record, its stay, linked-document and exam counts."""
+    from chartaudit.functions.dates import day_as_written
+    from chartaudit.operators.documents import drop_copies
+
+    bad = F.exists(F.coalesce("sejours", F.array().cast(patients.schema["sejours"].dataType)),
+                   lambda s: day_as_written(s["entreele"]).isNull() | day_as_written(s["sortie"]).isNull())
+    tagged = drop_copies(patients, ("context", "ipp")).withColumn(
+        "reason", F.when(bad, "bad_stay_date"))
+    tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    clean = tagged.where(F.col("reason").isNull()).drop("reason")
+    clean.write.mode("overwrite").partitionBy("context").parquet(f"{out_dir}/patients")
+    stored = _read_back(patients.sparkSession, f"{out_dir}/patients", clean.schema)
+
+    def total(field: str) -> F.Column:
+        return F.aggregate(F.coalesce("sejours", F.array().cast(patients.schema["sejours"].dataType)),
+                           F.lit(0), lambda acc, s: acc + F.coalesce(F.size(s[field]), F.lit(0)))
+
+    return stored.select("ipp", "context", F.coalesce(F.size("sejours"), F.lit(0)).cast("int").alias("stays"),
+                         total("documents").cast("int").alias("documents"),
+                         total("ecartsExamen").cast("int").alias("exams"), "updated_at")
+
+
+# --------------------------------------------------------- latest tables
+
+def _list_versions(spark, target_dir: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
+    return sorted(n for n in names if n.startswith("v") and n[1:].isdigit())
+
+
+def current_version(spark, target_dir: str) -> DataFrame | None:
+    """The latest committed version of a table kept by :func:`merge_latest`."""
+    versions = _list_versions(spark, target_dir)
+    return spark.read.parquet(f"{target_dir}/{versions[-1]}") if versions else None
+
+
+def merge_latest(batch: DataFrame, target_dir: str, key: list[str], rank: F.Column,
+                 fingerprint: F.Column) -> DataFrame:
+    """Upsert ``batch`` into the table at ``target_dir``, keeping per key the
+    row with the greatest ``rank`` and the set of distinct source-row
+    ``fingerprint`` values seen.
+
+    Each merge writes a new numbered version folder and never rewrites the
+    one it reads, so a failed run leaves the previous version intact. The
+    result does not depend on batch order or repetition."""
+    spark = batch.sparkSession
+    payload = [c for c in batch.columns]
+    incoming = batch.select(*payload, rank.alias("_rank"), F.array(fingerprint).alias("_seen"))
+    previous = current_version(spark, target_dir)
+    rows = incoming if previous is None else previous.unionByName(incoming)
+    merged = rows.groupBy(*key).agg(
+        F.max_by(F.struct(*[c for c in payload if c not in key]), "_rank").alias("_row"),
+        F.max("_rank").alias("_rank"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("_seen")))).alias("_seen"))
+    out = merged.select(*key, "_row.*", "_rank", "_seen").select(*payload, "_rank", "_seen")
+    versions = _list_versions(spark, target_dir)
+    number = int(versions[-1][1:]) + 1 if versions else 1
+    path = f"{target_dir}/v{number:06d}"
+    out.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _context_rank() -> F.Column:
+    return F.struct(F.col("indexed_at"), (F.col("context") == "current").alias("_is_current"),
+                    F.col("context"))
+
+
+def document_version_merge(docs: DataFrame, target_dir: str,
+                           order: tuple[str, ...] = ("2024_06", "current")) -> DataFrame:
+    """Merge every collection version into the latest-document table keyed by
+    (id, ipp); ``versions`` counts the distinct rows seen for the key."""
+    from chartaudit.operators.documents import drop_copies
+
+    table = None
+    fp = F.sha2(F.to_json(F.struct(*[F.col(c) for c in docs.columns])), 256)
+    for context in order:
+        batch = drop_copies(docs.where(F.col("context") == context))
+        table = merge_latest(batch, target_dir, ["id", "ipp"], _context_rank(), fp)
+    return table.select("id", "ipp", "context", "indexed_at", F.size("_seen").cast("int").alias("versions"))
+
+
+def stay_table_upsert(docs: DataFrame, target_dir: str,
+                      order: tuple[str, ...] = ("2024_06", "current")) -> DataFrame:
+    """Maintain the stay table keyed by code_visite from billing documents of
+    every version, applied batch by batch; the latest indexed row wins."""
+    from chartaudit.operators.stays import flatten_stays, stay_documents
+
+    cols = ["patient_ipp", "code_visite", "entreele", "sortie", "diagcodes", "actes", "indexed_at"]
+    fp = F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
+    table = None
+    for context in order:
+        rows = flatten_stays(stay_documents(docs.where(F.col("context") == context)),
+                             keep=["indexed_at", "context"])
+        table = merge_latest(rows, target_dir, ["code_visite"], _context_rank(), fp)
+    return table.select("code_visite", "patient_ipp", "entreele", "sortie", "diagcodes", "actes", "indexed_at",
+                        F.size("_seen").cast("int").alias("versions"))

@@ -91,23 +91,33 @@ def read_sheet(content: bytes, sheet: str | None = None) -> list[tuple[int, dict
     return rows
 
 
-def _sheet_xml(header: list[str], rows) -> str:
-    out = ['<?xml version="1.0" encoding="UTF-8"?>',
-           f'<worksheet xmlns="{NS["m"]}"><sheetData>']
-    for r, values in enumerate([header, *rows], start=1):
-        cells = []
-        for c, value in enumerate(values):
-            if value is None:
-                continue
-            cells.append(f'<c r="{column_letters(c)}{r}" t="inlineStr"><is><t xml:space="preserve">'
-                         f'{escape(str(value))}</t></is></c>')
-        out.append(f'<row r="{r}">{"".join(cells)}</row>')
-    out.append("</sheetData></worksheet>")
-    return "".join(out)
-
-
-def write_workbook(path: str, sheets: list[tuple[str, list[str], list]]) -> None:
-    """Write a workbook of inline-string sheets: (name, header, rows)."""
+def _row_xml(r: int, values) -> str:
+    cells = []
+    for c, value in enumerate(values):
+        if value is None:
+            continue
+        cells.append(f'<c r="{column_letters(c)}{r}" t="inlineStr"><is><t xml:space="preserve">'
+                     f'{escape(str(value))}</t></is></c>')
+    return f'<row r="{r}">{"".join(cells)}</row>'
+
+
+def _write_sheet(handle, header: list[str], rows) -> None:
+    """Stream one sheet: header row, then rows as they come."""
+    handle.write((f'<?xml version="1.0" encoding="UTF-8"?><worksheet xmlns="{NS["m"]}"><sheetData>'
+                  + _row_xml(1, header)).encode("utf-8"))
+    buffer = []
+    for r, values in enumerate(rows, start=2):
+        buffer.append(_row_xml(r, values))
+        if len(buffer) >= 10_000:
+            handle.write("".join(buffer).encode("utf-8"))
+            buffer = []
+    handle.write(("".join(buffer) + "</sheetData></worksheet>").encode("utf-8"))
+
+
+def write_workbook(path: str, sheets: list[tuple[str, list[str], object]]) -> None:
+    """Write a workbook of inline-string sheets given as (name, header,
+    rows), where rows is a list or a function returning an iterable; each
+    sheet is streamed into the file."""
     names = "".join(f'<sheet name="{escape(n)}" sheetId="{i}" r:id="rId{i}"/>'
                     for i, (n, _h, _r) in enumerate(sheets, start=1))
     rels = "".join(f'<Relationship Id="rId{i}" Type="http://schemas.openxmlformats.org/officeDocument/2006/'
@@ -135,4 +145,5 @@ def write_workbook(path: str, sheets: list[tuple[str, list[str], list]]) -> None
                    f'<?xml version="1.0" encoding="UTF-8"?><Relationships xmlns="{NS["p"]}">{rels}'
                    '</Relationships>')
         for i, (_name, header, rows) in enumerate(sheets, start=1):
-            z.writestr(f"xl/worksheets/sheet{i}.xml", _sheet_xml(header, rows))
+            with z.open(f"xl/worksheets/sheet{i}.xml", "w", force_zip64=True) as handle:
+                _write_sheet(handle, header, rows() if callable(rows) else rows)
