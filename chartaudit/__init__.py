@@ -13,5 +13,14 @@ Every operator is a plain function from DataFrames to a DataFrame, so the
 plans compose and Catalyst optimises them end to end.
 """
 
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
 __all__ = ["__version__"]
 __version__ = "0.1.0"
+
+# The few Arrow-batched helpers (fuzzy verification, text decoding, LCS,
+# workbook parsing) are shipped with the tasks by value, so executors need
+# no installed copy of this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

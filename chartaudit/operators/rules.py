@@ -34,31 +34,29 @@ MAX_FUZZY_EDITS = 2
 CLAUSE_KINDS = ("term", "phrase", "proximity", "prefix", "fuzzy")
 
 
-def _clause(text: Column, or_before: Column) -> Column:
-    """Classify one lexical item into a clause struct."""
-    negated = text.startswith("-")
-    body = F.regexp_replace(text, r"^[+-]", "")
-    is_prox = body.rlike(r'^".*"~\d+$')
-    is_phrase = body.rlike(r'^".*"$') & (F.length(body) >= 2)
-    is_prefix = body.endswith("*")
-    is_fuzzy = body.rlike(r"~\d+$")
-    kind = (F.when(is_prox, "proximity").when(is_phrase, "phrase")
-            .when(is_prefix, "prefix").when(is_fuzzy, "fuzzy").otherwise("term"))
-    inner = (F.when(is_prox, F.regexp_extract(body, r'^"(.*)"~\d+$', 1))
-             .when(is_phrase, F.regexp_extract(body, r'^"(.*)"$', 1))
-             .when(is_prefix, F.regexp_replace(body, r"\*$", ""))
-             .when(is_fuzzy, F.regexp_replace(body, r"~\d+$", ""))
-             .otherwise(body))
-    number = F.regexp_extract(body, r"~(\d+)$", 1)
-    distance = (F.when(is_prox, number.cast("int"))
-                .when(is_fuzzy & ~is_prefix, F.least(number.cast("int"), F.lit(MAX_FUZZY_EDITS))))
-    words = tokens(inner)
-    # Prefix and fuzzy clauses carry a single term: the token next to the operator.
-    single = F.when(F.size(words) > 0, F.array(F.element_at(words, -1))) \
+def _classify(items: DataFrame) -> DataFrame:
+    """Clause fields of one lexical item per row (column ``text``)."""
+    body = F.regexp_replace("text", r"^[+-]", "")
+    out = (items.withColumn("negated", F.col("text").startswith("-")).withColumn("_body", body)
+           .withColumn("kind", F.when(F.col("_body").rlike(r'^".*"~\d+$'), "proximity")
+                       .when(F.col("_body").rlike(r'^".*"$') & (F.length("_body") >= 2), "phrase")
+                       .when(F.col("_body").endswith("*"), "prefix")
+                       .when(F.col("_body").rlike(r"~\d+$"), "fuzzy")
+                       .otherwise("term")))
+    number = F.regexp_extract("_body", r"~(\d+)$", 1).cast("int")
+    k = F.col("kind")
+    out = (out.withColumn("_inner", F.when(k == "proximity", F.regexp_extract("_body", r'^"(.*)"~\d+$', 1))
+                          .when(k == "phrase", F.regexp_extract("_body", r'^"(.*)"$', 1))
+                          .when(k == "prefix", F.regexp_replace("_body", r"\*$", ""))
+                          .when(k == "fuzzy", F.regexp_replace("_body", r"~\d+$", ""))
+                          .otherwise(F.col("_body")))
+           .withColumn("distance", F.when(k == "proximity", number)
+                       .when(k == "fuzzy", F.least(number, F.lit(MAX_FUZZY_EDITS))))
+           .withColumn("_words", tokens("_inner")))
+    # Prefix and fuzzy clauses carry one term: the token next to the operator.
+    single = F.when(F.size("_words") > 0, F.array(F.element_at("_words", -1))) \
         .otherwise(F.array().cast("array<string>"))
-    terms = F.when(kind.isin("prefix", "fuzzy"), single).otherwise(words)
-    return F.struct(negated.alias("negated"), kind.alias("kind"), terms.alias("terms"),
-                    distance.alias("distance"), or_before.alias("or_before"))
+    return out.withColumn("terms", F.when(k.isin("prefix", "fuzzy"), single).otherwise(F.col("_words")))
 
 
 def rule_clauses(keywords: DataFrame) -> DataFrame:
@@ -69,34 +67,32 @@ def rule_clauses(keywords: DataFrame) -> DataFrame:
           .withColumn("_guard", F.when(F.col("keyword").rlike(r"[()]"),
                                        F.raise_error(F.concat(F.lit("parentheses are not supported in keyword: "),
                                                               F.col("keyword"))))))
-    items = F.regexp_extract_all(F.col("keyword"), F.lit(ITEM_PATTERN), 0)
-    marked = F.transform(items, lambda x, i: F.struct(
-        x.alias("text"),
-        F.coalesce(F.get(items, i - 1) == F.lit("|"), F.lit(False)).alias("or_before")))
-    clauses = F.filter(
-        F.transform(F.filter(marked, lambda m: m["text"] != "|"),
-                    lambda m: _clause(m["text"], m["or_before"])),
-        lambda c: F.size(c["terms"]) > 0)
+    kw = kw.withColumn("_items", F.regexp_extract_all(F.col("keyword"), F.lit(ITEM_PATTERN), 0))
+    marked = kw.select("keyword", "_guard", F.posexplode(F.transform(
+        "_items", lambda x, i: F.struct(x.alias("text"), F.coalesce(
+            F.get(F.col("_items"), i - 1) == F.lit("|"), F.lit(False)).alias("or_before")))).alias("pos", "_m"))
+    items = marked.select("keyword", "_guard", "pos", "_m.text", "_m.or_before").where(F.col("text") != "|")
+    clauses = _classify(items).where(F.size("terms") > 0)
+    per_keyword = clauses.groupBy("keyword").agg(
+        F.max(F.col("_guard").isNull()).alias("_ok"),
+        F.array_sort(F.collect_list(F.struct("pos", "or_before", "negated", "kind", "terms", "distance")))
+        .alias("_clauses"))
     empty = F.array().cast("array<array<int>>")
     branches = F.aggregate(
-        F.transform(clauses, lambda c, i: F.struct(i.alias("i"), c["or_before"].alias("o"))),
+        F.transform("_clauses", lambda c, i: F.struct(i.alias("i"), c["or_before"].alias("o"))),
         empty,
         lambda acc, c: F.when(F.size(acc) == 0, F.array(F.array(c["i"])))
         .when(c["o"], F.concat(acc, F.array(F.array(c["i"]))))
         .otherwise(F.transform(acc, lambda b: F.concat(b, F.array(c["i"])))),
     )
-    expanded = (kw.select("keyword", "_guard", clauses.alias("_clauses"), branches.alias("_branches"))
-                .select("keyword", "_guard", "_clauses", F.posexplode("_branches").alias("branch", "_idx"))
-                .select("keyword", "_guard", "branch", "_clauses",
-                        F.posexplode("_idx").alias("clause", "_i")))
+    expanded = (per_keyword.where(F.col("_ok")).withColumn("_branches", branches)
+                .select("keyword", "_clauses", F.posexplode("_branches").alias("branch", "_idx"))
+                .select("keyword", "branch", "_clauses", F.posexplode("_idx").alias("clause", "_i")))
     c = F.element_at(F.col("_clauses"), F.col("_i") + 1)
     return expanded.select(
         "keyword", F.col("branch").cast("int").alias("branch"), F.col("clause").cast("int").alias("clause"),
         c["negated"].alias("negated"), c["kind"].alias("kind"), c["terms"].alias("terms"),
-        c["distance"].alias("distance"),
-        # evaluated so a keyword with parentheses fails the job
-        F.col("_guard").isNull().alias("_ok"),
-    ).filter(F.col("_ok")).drop("_ok")
+        c["distance"].alias("distance"))
 
 
 def clean_rules(rules: DataFrame) -> DataFrame:

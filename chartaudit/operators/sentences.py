@@ -46,10 +46,11 @@ def sentence_unnest(docs: DataFrame) -> DataFrame:
     Columns: id, ipp, source, dateDebut, type, sousType, offset,
     sentence_order, sentence, sentence_type, tagAvec, tagSans."""
     from chartaudit.operators.documents import drop_copies
+    from chartaudit.session import spread
 
     pruned = docs.select("context", "id", "ipp", "indexed_at", "source", "dateDebut",
                          "type", "sousType", "phrases")
-    out = explode_sentences(drop_copies(pruned))
+    out = explode_sentences(spread(drop_copies(pruned)))
     return out.select("id", "ipp", "source", "dateDebut", "type", "sousType", "offset",
                       "sentence_order", "sentence", "sentence_type", "tagAvec", "tagSans")
 

@@ -112,12 +112,7 @@ class Audit:
         lookback = self.lookback_days if self.lookback_type else 0
         spans = (stays.groupBy("patient_ipp")
                  .agg(F.date_sub(F.min("entreele"), lookback).alias("_lo"), F.max("sortie").alias("_hi")))
-        day = day_as_written("dateDebut")
-        reports = self.docs.join(
-            self._small(spans),
-            (F.col("ipp") == F.col("patient_ipp")) & day.between(F.col("_lo"), F.col("_hi")),
-            "left_semi")
-        hits = search_sentences(reports, self.keywords(), tag_free_of=self.tags)
+        hits = search_sentences(self.docs, self.keywords(), tag_free_of=self.tags, spans=self._small(spans))
         return hits.drop("patient_ipp").withColumn("day", day_as_written("dateDebut"))
 
     def pairs(self) -> DataFrame:

@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from chartaudit.functions.dates import day_as_written
 from chartaudit.operators.documents import cohort_filter, source_filter, type_id_filter
 from chartaudit.operators.matching import keyword_matches
 from chartaudit.operators.rules import rule_clauses
 from chartaudit.operators.sentences import explode_sentences, free_of_tags, with_tags
+from chartaudit.session import spread
 from chartaudit.sources.tables import CURRENT, version
 
 #: Default sources of a sentence search.
@@ -47,29 +49,35 @@ def search_sentences(docs: DataFrame, keywords: DataFrame | Iterable[str], *,
                      sources: Sequence[str] | None = SEARCH_SOURCES,
                      types: Sequence[str] | None = None, ids: Sequence[str] | None = None,
                      tag_with: Sequence[str] = (), tag_free_of: Sequence[str] = (),
-                     context: str = CURRENT, extra_fields: Sequence[str] = ()) -> DataFrame:
+                     context: str = CURRENT, spans: DataFrame | None = None) -> DataFrame:
     """Sentences of a cohort's documents matching keywords and carrying the
     required context tags, with their document's fields.
 
     One row per (keyword, document, sentence); all matching sentences are
-    returned. An id list replaces the type list. ``extra_fields`` adds
-    document columns to the result (before de-duplication)."""
+    returned. An id list replaces the type list. ``docs`` is the document
+    table as read. ``spans`` (patient_ipp, _lo, _hi) optionally keeps only
+    documents whose day (as written) falls in their patient's span; it is
+    applied as a semi join before any sentence is unnested."""
     spark = docs.sparkSession
+    fields = ["id", "ipp", "indexed_at", "source", "dateDebut", "titre", "service", "providerOrganisation"]
     d = version(docs, context)
     d = source_filter(d, sources)
     d = type_id_filter(d, types, ids)
-    d = cohort_filter(d, patients, patient_low, patient_high)
-    fields = ["id", "ipp", "indexed_at", "source", "dateDebut", "titre", "service",
-              "providerOrganisation", *[f for f in extra_fields if f not in
-                                        ("id", "ipp", "indexed_at", "source", "dateDebut", "titre",
-                                         "service", "providerOrganisation")]]
+    if not isinstance(patients, DataFrame):
+        d = cohort_filter(d, patients, patient_low, patient_high)
+    d = spread(d.select(*fields, "type", "sousType", "phrases"))
+    if isinstance(patients, DataFrame):
+        d = cohort_filter(d, patients, patient_low, patient_high)
+    if spans is not None:
+        day = day_as_written("dateDebut")
+        d = d.join(spans, (F.col("ipp") == F.col("patient_ipp")) & day.between(F.col("_lo"), F.col("_hi")),
+                   "left_semi")
     sentences = explode_sentences(d, fields=fields)
     sentences = free_of_tags(with_tags(sentences, tag_with), tag_free_of)
     sentences = sentences.drop("tagAvec", "sentence_type")
     clauses = rule_clauses(keyword_frame(spark, keywords))
     hits = keyword_matches(sentences, clauses, distinct_on=["id", "ipp", "indexed_at", "offset"])
-    return hits.select(*HIT_COLUMNS[:10], F.col("ipp").alias("patient_ipp"), *HIT_COLUMNS[11:],
-                       "indexed_at", *[f for f in extra_fields if f not in HIT_COLUMNS])
+    return hits.select(*HIT_COLUMNS[:10], F.col("ipp").alias("patient_ipp"), *HIT_COLUMNS[11:], "indexed_at")
 
 
 def search_result(hits: DataFrame) -> DataFrame:

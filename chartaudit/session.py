@@ -68,3 +68,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     by construction; above ``max_rows`` the planner keeps a shuffle join.
     """
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Redistribute ``df`` round-robin when it has fewer partitions than the
+    cluster has cores, so text-heavy work that follows is not confined to a
+    few tasks. Large inputs already arrive in many splits and pass through
+    unchanged (the check only plans the scan; it runs no job)."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
