@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chartaudit.functions import codes as C
 from chartaudit.functions.dates import day_as_written, utc_day
 from chartaudit.operators.documents import cohort_filter, date_range_filter, drop_copies
+from chartaudit.sources.tables import version
 
 #: Source label of billing stay documents.
 STAY_SOURCE = "PMSI"
@@ -86,8 +87,9 @@ def eligible_stays(docs: DataFrame, start: str, end: str, **rules) -> DataFrame:
 
 
 def period_stays(docs: DataFrame, periods: list[tuple[str, str]], **rules) -> DataFrame:
-    """Eligible stays of several periods in one scan, each tagged with the
-    ``period_start`` of every period its discharge day falls in."""
+    """Eligible current stays of several periods in one scan, each tagged
+    with the ``period_start`` of every period its discharge day falls in."""
+    docs = version(docs)
     lit_periods = F.array(*[F.struct(F.to_date(F.lit(a)).alias("start"), F.to_date(F.lit(b)).alias("end"))
                             for a, b in periods])
     stay_docs = stay_documents(docs).withColumn("_utc_end", utc_day("dateFin"))

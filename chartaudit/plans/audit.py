@@ -122,20 +122,30 @@ class Audit:
 
     def findings(self, base_url: str = "", with_period: bool = False) -> DataFrame:
         """Findings table: 17 string columns (plus ``period_start``)."""
-        pairs = self.pairs()
-        grouped = pairs.join(self.groups(), ["period_start", "code_visite"], "left")
-        rules = clean_rules(self.rules).select("keyword", "codes", "rule_codes")
-        joined = grouped.join(F.broadcast(rules), "keyword")
-        kept = joined.where(~codes_overlap("diagcodes", "rule_codes"))
-        out = kept.select(
-            *(["period_start"] if with_period else []),
-            "patient_ipp", F.col("code_visite").cast("string").alias("code_visite"),
-            format_day("entreele").alias("entreele"), format_day("sortie").alias("sortie"),
-            "ghm_code", "ghm_lib", "code_severite", "providerOrganisation",
-            format_day("day").alias("date_doc"), "titre", "sousType", "id", "type", "keyword",
-            "sentence", "codes", F.concat(F.lit(base_url), F.col("id")).alias("document_link"),
-        )
-        return out
+        return self.findings_of(self.pairs(), base_url, with_period)
+
+    def findings_of(self, pairs: DataFrame, base_url: str = "", with_period: bool = False) -> DataFrame:
+        """Findings of given (stay, hit) pairs."""
+        return findings_from_pairs(pairs, self.groups(), self.rules, base_url, with_period)
+
+
+def findings_from_pairs(pairs: DataFrame, groups: DataFrame, rules: DataFrame, base_url: str = "",
+                        with_period: bool = False) -> DataFrame:
+    """Attach billing groups (by period and stay) and every rule row of the
+    hit's keyword to (stay, hit) pairs, and keep a row unless one of the
+    rule's codes is an item of the stay's diagnosis codes."""
+    grouped = pairs.join(groups, ["period_start", "code_visite"], "left")
+    clean = clean_rules(rules).select("keyword", "codes", "rule_codes")
+    joined = grouped.join(F.broadcast(clean), "keyword")
+    kept = joined.where(~codes_overlap("diagcodes", "rule_codes"))
+    return kept.select(
+        *(["period_start"] if with_period else []),
+        "patient_ipp", F.col("code_visite").cast("string").alias("code_visite"),
+        format_day("entreele").alias("entreele"), format_day("sortie").alias("sortie"),
+        "ghm_code", "ghm_lib", "code_severite", "providerOrganisation",
+        format_day("day").alias("date_doc"), "titre", "sousType", "id", "type", "keyword",
+        "sentence", "codes", F.concat(F.lit(base_url), F.col("id")).alias("document_link"),
+    )
 
 
 def coding_audit(docs: DataFrame, billing_groups: DataFrame | None, rules: DataFrame,
