@@ -558,3 +558,10 @@ def stored_query_run(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, stored_query_path("stay_groups_for_period"),
         {"start_day": dt.date.fromisoformat(AUDIT_START), "end_day": dt.date.fromisoformat(AUDIT_END)},
         {"billing_groups": ClinicalTables(spark, data_dir).billing_groups()})
+
+
+def near_duplicate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of current reports with nearly the same text."""
+    from chartaudit.plans.analytics import near_duplicate_reports as run
+
+    return run(_docs(spark, data_dir), 0.8)

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from chartaudit.functions.text import tokens
-from chartaudit.session import broadcast_if_small, checkpoint_root
+from chartaudit.session import broadcast_if_small, checkpoint_root, materialize
 
 TOKENS = "_tokens"
 
@@ -133,7 +133,7 @@ def keyword_matches(sentences: DataFrame, clauses: DataFrame, text: str = "sente
     # The clause table is small but read by several planning steps; store
     # it once in the shared checkpoint folder.
     checkpoint_root(sentences.sparkSession)
-    clauses = clauses.checkpoint(eager=True)
+    clauses = materialize(clauses, "clauses")
 
     branch_info = clauses.groupBy("keyword", "branch").agg(F.max(~F.col("negated")).alias("has_positive"))
     facts = clauses.agg(
@@ -149,7 +149,7 @@ def keyword_matches(sentences: DataFrame, clauses: DataFrame, text: str = "sente
     if fuzzy_edits is not None:
         fuzzy = clauses.filter(F.col("kind") == "fuzzy").select(
             "keyword", "branch", "clause", F.col("terms")[0].alias("term"), "distance")
-        expansions = fuzzy_expansions(s.select(TOKENS), fuzzy, int(fuzzy_edits)).checkpoint(eager=True)
+        expansions = materialize(fuzzy_expansions(s.select(TOKENS), fuzzy, int(fuzzy_edits)), "fuzzy")
         per_clause = expansions.groupBy("keyword", "branch", "clause").agg(
             F.collect_set("token").alias("expansions"))
         enriched = clauses.join(per_clause, ["keyword", "branch", "clause"], "left")
@@ -173,7 +173,7 @@ def keyword_matches(sentences: DataFrame, clauses: DataFrame, text: str = "sente
                    .when(a["_rank"] == 2, F.transform(a["expansions"], lambda x: F.concat(F.lit("t:"), x)))
                    .otherwise(F.array(F.lit("*"))))
     anchors = branches.select("keyword", "_clauses", F.explode(anchor_keys).alias("_key"))
-    anchors = broadcast_if_small(anchors.checkpoint(eager=True))
+    anchors = broadcast_if_small(materialize(anchors, "anchors"))
 
     keys = F.transform(F.array_distinct(F.col(TOKENS)), lambda t: F.concat(F.lit("t:"), t))
     if prefix_lengths:

@@ -29,7 +29,7 @@ from chartaudit.operators.intervals import LOOKBACK_DAYS, LOOKBACK_TYPE, place_i
 from chartaudit.operators.rules import clean_rules
 from chartaudit.operators.stays import period_groups, period_stays
 from chartaudit.plans.search import search_sentences
-from chartaudit.session import BROADCAST_MAX_ROWS, checkpoint_root
+from chartaudit.session import BROADCAST_MAX_ROWS, checkpoint_root, materialize
 
 #: Context tags an audit may require a sentence to be free of.
 AUDIT_TAGS = ("SANS_NEGATION", "SANS_HYPOTHESE", "SANS_ATCD")
@@ -68,7 +68,7 @@ class Audit:
         self.docs = docs
         self.billing_groups = billing_groups
         # Rules may come from parsed workbooks; read them once.
-        self.rules = rules.select("keyword", "codes").checkpoint(eager=True)
+        self.rules = materialize(rules.select("keyword", "codes"), "rules")
         self.periods = list(periods)
         self.tags = _check_tags(tags)
         self.lookback_type = lookback_type
@@ -82,7 +82,7 @@ class Audit:
         shared checkpoint folder (read by several joins)."""
         if self._stays is None:
             checkpoint_root(self.docs.sparkSession)
-            self._stays = period_stays(self.docs, self.periods).checkpoint(eager=True)
+            self._stays = materialize(period_stays(self.docs, self.periods), "eligible-stays")
             self._stay_count = self._stays.count()
         return self._stays
 

@@ -19,7 +19,7 @@ from chartaudit.operators.documents import drop_copies
 from chartaudit.operators.intervals import LOOKBACK_DAYS, LOOKBACK_TYPE, place_in_stays
 from chartaudit.operators.sequences import prefix_within
 from chartaudit.plans.analytics import current_stays
-from chartaudit.session import checkpoint_root
+from chartaudit.session import checkpoint_root, materialize
 from chartaudit.sources.tables import version
 
 #: Patient id that collects documents of unknown patients.
@@ -142,16 +142,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     is checkpointed so the lineage stays short."""
     checkpoint_root(edges.sparkSession)
     both = (edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .distinct().checkpoint(eager=True))
+            .distinct())
+    both = materialize(both, "graph-edges")
     labels = (both.groupBy(F.col("src").alias("node"))
-              .agg(F.least(F.min("dst"), F.first("src")).alias("label")).checkpoint(eager=True))
+              .agg(F.least(F.min("dst"), F.first("src")).alias("label")))
+    labels = materialize(labels, "graph-labels")
     while True:
         proposed = (both.join(labels.withColumnRenamed("node", "dst"), "dst")
                     .groupBy(F.col("src").alias("node")).agg(F.min("label").alias("_p")))
         updated = (labels.join(proposed, "node", "left")
                    .select("node", F.least("label", F.coalesce("_p", "label")).alias("label"),
-                           (F.coalesce("_p", "label") < F.col("label")).alias("_changed"))
-                   .checkpoint(eager=True))
+                           (F.coalesce("_p", "label") < F.col("label")).alias("_changed")))
+        updated = materialize(updated, "graph-labels")
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:

@@ -79,3 +79,16 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
+
+
+def materialize(df: DataFrame, label: str = "table") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and
+    return the stored table.
+
+    This cuts the lineage like a reliable checkpoint, but computes the input
+    once (an eager checkpoint of an unpersisted plan computes it twice), and
+    the stored files give the planner exact sizes for its join choices."""
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark).rstrip('/')}/chartaudit-tables/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
