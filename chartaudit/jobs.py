@@ -565,3 +565,14 @@ def near_duplicate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     from chartaudit.plans.analytics import near_duplicate_reports as run
 
     return run(_docs(spark, data_dir), 0.8)
+
+
+#: Stays discharged before this day train the code suggestions.
+PREDICTION_CUTOFF = "2024-01-01"
+
+
+def diagnosis_code_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes the reports of 2024 stays suggest but the stays lack."""
+    from chartaudit.plans.prediction import diagnosis_code_prediction as run
+
+    return run(_docs(spark, data_dir), PREDICTION_CUTOFF, 5)
