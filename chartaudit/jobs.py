@@ -129,9 +129,10 @@ def match_fuzzy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Affirmed report sentences (free of negation) matching every rule keyword."""
+    """Current report sentences matching every rule keyword (search defaults:
+    sources CR, no cohort, no tags)."""
     t = ClinicalTables(spark, data_dir)
-    hits = Q.search_sentences(t.documents(), t.rules(), tag_free_of=["SANS_NEGATION"])
+    hits = Q.search_sentences(t.documents(), t.rules())
     return Q.search_result(hits)
 
 
@@ -147,9 +148,10 @@ def hit_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nested_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents where one sentence both matches and is free of negation."""
+    """Reports in which one sentence matches a rule keyword (search
+    defaults; tag conditions are parameters of the plan)."""
     t = ClinicalTables(spark, data_dir)
-    return Q.nested_match(t.documents(), t.rules(), tag_free_of=["SANS_NEGATION"])
+    return Q.nested_match(t.documents(), t.rules())
 
 
 def top_sentences_per_doc(spark: SparkSession, data_dir: str) -> DataFrame:

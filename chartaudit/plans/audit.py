@@ -105,14 +105,23 @@ class Audit:
     def keywords(self) -> DataFrame:
         return self.rules.select("keyword").where(F.col("keyword").isNotNull()).distinct()
 
-    def hits(self) -> DataFrame:
+    def hits(self, within_stay_days: bool = True) -> DataFrame:
         """Search hits of every rule keyword for patients with an eligible
-        stay, with the report day (first ten characters of dateDebut)."""
+        stay, with the report day (first ten characters of dateDebut).
+
+        With ``within_stay_days`` (used for pairing) reports whose day lies
+        outside every span [first admission - look-back, last discharge] of
+        their patient are skipped before matching, since they can pair with
+        no stay; without it all of the cohort's hits are returned."""
         stays = self.stays()
         lookback = self.lookback_days if self.lookback_type else 0
-        spans = (stays.groupBy("patient_ipp")
-                 .agg(F.date_sub(F.min("entreele"), lookback).alias("_lo"), F.max("sortie").alias("_hi")))
-        hits = search_sentences(self.docs, self.keywords(), tag_free_of=self.tags, spans=self._small(spans))
+        if within_stay_days:
+            spans = (stays.groupBy("patient_ipp")
+                     .agg(F.date_sub(F.min("entreele"), lookback).alias("_lo"), F.max("sortie").alias("_hi")))
+            hits = search_sentences(self.docs, self.keywords(), tag_free_of=self.tags, spans=self._small(spans))
+        else:
+            cohort = stays.select(F.col("patient_ipp").alias("ipp")).distinct()
+            hits = search_sentences(self.docs, self.keywords(), tag_free_of=self.tags, patients=cohort)
         return hits.drop("patient_ipp").withColumn("day", day_as_written("dateDebut"))
 
     def pairs(self) -> DataFrame:
@@ -204,7 +213,7 @@ def keyword_yield(audit: Audit, findings: DataFrame) -> DataFrame:
     """Per rule keyword: hits (sentences, documents, patients), placed stays
     and findings; keywords without hits show zeros."""
     kw = audit.keywords()
-    hits = audit.hits().groupBy("keyword").agg(
+    hits = audit.hits(within_stay_days=False).groupBy("keyword").agg(
         F.count(F.lit(1)).alias("sentences"), F.count_distinct("id").alias("documents"),
         F.count_distinct("ipp").alias("patients"))
     stays = audit.pairs().groupBy("keyword").agg(F.count_distinct("code_visite").alias("stays"))

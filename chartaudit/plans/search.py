@@ -106,7 +106,6 @@ def hit_count(docs: DataFrame, keywords: DataFrame | Iterable[str], **search) ->
 def nested_match(docs: DataFrame, keywords: DataFrame | Iterable[str], **search) -> DataFrame:
     """(keyword, document) pairs where one single sentence matches the
     keyword and holds the required tags; ``sentences`` counts them."""
-    search.setdefault("sources", None)
     hits = search_sentences(docs, keywords, **search)
     return (hits.groupBy("keyword", "id", "ipp")
             .agg(F.count(F.lit(1)).cast("int").alias("sentences")))
