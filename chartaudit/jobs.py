@@ -578,3 +578,91 @@ def diagnosis_code_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     from chartaudit.plans.prediction import diagnosis_code_prediction as run
 
     return run(_docs(spark, data_dir), PREDICTION_CUTOFF, 5)
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+# Each constant states, over the tables registered as views under their
+# names, what the job of the same name returns with its defaults.
+
+STAY_GROUPS_SQL = f"""
+SELECT DISTINCT code_visite, ghm_code, ghm_lib,
+       CASE WHEN length(ghm_code) > 0 THEN right(ghm_code, 1) END AS code_severite
+FROM billing_groups
+WHERE sortie BETWEEN DATE '{AUDIT_START}' AND DATE '{AUDIT_END}'
+"""
+
+STAY_GROUP_CONFLICTS_SQL = """
+SELECT code_visite,
+       coalesce(list_sort(list_distinct(list(ghm_code) FILTER (WHERE trim(ghm_code) <> ''))), [])
+           AS groups,
+       count(*) FILTER (WHERE ghm_code IS NULL OR trim(ghm_code) = '') AS blank_rows,
+       count(*) AS rows
+FROM billing_groups
+GROUP BY code_visite
+HAVING len(list_distinct(list(ghm_code) FILTER (WHERE trim(ghm_code) <> ''))) >= 2
+    OR count(*) FILTER (WHERE ghm_code IS NULL OR trim(ghm_code) = '') > 0
+"""
+
+CODE_FREQUENCY_SQL = """
+WITH stays AS (
+  SELECT DISTINCT context, id, ipp, indexed_at, dateDebut, diagnostics FROM clinical_docs
+  WHERE context = 'current' AND source = 'PMSI'
+), dated AS (
+  SELECT replace(id, 'PMSI_', '') AS code_visite,
+         year(try_strptime(substr(dateDebut, 1, 10), '%Y-%m-%d')) AS year, unnest(diagnostics) AS d
+  FROM stays WHERE try_strptime(substr(dateDebut, 1, 10), '%Y-%m-%d') IS NOT NULL
+)
+SELECT substr(replace(d.uri, 'cim10:', ''), 1, 3) AS category, year,
+       count(DISTINCT code_visite) AS stays,
+       count(DISTINCT code_visite) FILTER (WHERE d.type = 'principal') AS principal_stays
+FROM dated WHERE d.uri IS NOT NULL
+GROUP BY ALL
+"""
+
+TYPE_ID_FILTER_SQL = """
+SELECT DISTINCT ON (context, id, ipp, indexed_at) id, ipp, type.libelle AS type
+FROM clinical_docs
+WHERE context = 'current' AND type.libelle IN ('CR d''anesthésie', 'CR opératoire')
+"""
+
+LATE_ARRIVALS_SQL = """
+WITH docs AS (
+  SELECT DISTINCT context, id, ipp, indexed_at, source, dateDebut, dateFin FROM clinical_docs
+  WHERE context = 'current'
+), dated AS (
+  SELECT id, ipp, source, indexed_at,
+         CAST(try_strptime(substr(CASE WHEN source = 'PMSI' THEN dateFin ELSE dateDebut END, 1, 10),
+                           '%Y-%m-%d') AS DATE) AS day
+  FROM docs
+)
+SELECT id, ipp, source, day, indexed_at,
+       CAST(date_diff('day', day, CAST(timezone('UTC', indexed_at) AS DATE)) AS INTEGER) AS delay_days
+FROM dated
+WHERE day IS NOT NULL AND date_diff('day', day, CAST(timezone('UTC', indexed_at) AS DATE)) > 30
+"""
+
+SENTENCE_UNNEST_SQL = """
+WITH docs AS (
+  SELECT DISTINCT ON (context, id, ipp, indexed_at) * FROM clinical_docs WHERE context = 'current'
+), sentences AS (
+  SELECT id, ipp, source, dateDebut, type.libelle AS type, sousType.libelle AS sousType,
+         unnest(range(len(phrases))) AS "offset", phrases
+  FROM docs WHERE len(phrases) > 0
+)
+SELECT id, ipp, source, dateDebut, type, sousType, CAST("offset" AS INTEGER) AS "offset",
+       phrases["offset" + 1].ordre AS sentence_order, phrases["offset" + 1].texte AS sentence,
+       phrases["offset" + 1].type AS sentence_type, phrases["offset" + 1].tagAvec AS tagAvec,
+       phrases["offset" + 1].tagSans AS tagSans
+FROM sentences
+"""
+
+FREE_OF_TAGS_SQL = f"""
+SELECT id, ipp, "offset", sentence FROM ({SENTENCE_UNNEST_SQL})
+WHERE list_contains(coalesce(tagSans, []), 'SANS_NEGATION')
+  AND list_contains(coalesce(tagSans, []), 'SANS_HYPOTHESE')
+"""
+
+WITH_TAGS_SQL = f"""
+SELECT id, ipp, "offset", sentence FROM ({SENTENCE_UNNEST_SQL})
+WHERE list_contains(coalesce(tagAvec, []), 'AVEC_NEGATION')
+"""
