@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from chartaudit.sources.workbook import read_sheet
+from chartaudit.sources.workbook import read_sheet, sheet_names
 
 #: Columns of a rule sheet, found by header text.
 RULE_HEADERS = ("keyword", "codes", "commentaire")
@@ -53,8 +53,6 @@ def _rule_rows(batches, sheet: str | None):
 
 
 def _first_sheet_names(batches):
-    from chartaudit.sources.workbook import sheet_names
-
     for pdf in batches:
         yield pd.DataFrame({"path": pdf["path"],
                             "first_sheet": [sheet_names(bytes(c))[0] for c in pdf["content"]]})
