@@ -89,7 +89,7 @@ def fuzzy_expansions(sentence_tokens: DataFrame, fuzzy: DataFrame, max_edits: in
     vocab_keys = vocab.select("token", F.explode(deletion_variants(F.col("token"), max_edits)).alias("variant"))
     term_keys = fuzzy.select("keyword", "branch", "clause", "term", "distance",
                              F.explode(deletion_variants(F.col("term"), max_edits)).alias("variant"))
-    candidates = (vocab_keys.join(F.broadcast(term_keys), "variant")
+    candidates = (vocab_keys.join(broadcast_if_small(term_keys), "variant")
                   .filter(F.abs(F.length("token") - F.length("term")) <= F.col("distance"))
                   .select("keyword", "branch", "clause", "term", "distance", "token").distinct())
     return (candidates.filter(_osa_udf("token", "term") <= F.col("distance"))

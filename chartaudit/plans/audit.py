@@ -29,7 +29,7 @@ from chartaudit.operators.intervals import LOOKBACK_DAYS, LOOKBACK_TYPE, place_i
 from chartaudit.operators.rules import clean_rules
 from chartaudit.operators.stays import period_groups, period_stays
 from chartaudit.plans.search import search_sentences
-from chartaudit.session import BROADCAST_MAX_ROWS, checkpoint_root, materialize
+from chartaudit.session import BROADCAST_MAX_ROWS, broadcast_if_small, checkpoint_root, materialize
 
 #: Context tags an audit may require a sentence to be free of.
 AUDIT_TAGS = ("SANS_NEGATION", "SANS_HYPOTHESE", "SANS_ATCD")
@@ -145,7 +145,7 @@ def findings_from_pairs(pairs: DataFrame, groups: DataFrame, rules: DataFrame, b
     rule's codes is an item of the stay's diagnosis codes."""
     grouped = pairs.join(groups, ["period_start", "code_visite"], "left")
     clean = clean_rules(rules).select("keyword", "codes", "rule_codes")
-    joined = grouped.join(F.broadcast(clean), "keyword")
+    joined = grouped.join(broadcast_if_small(clean), "keyword")
     kept = joined.where(~codes_overlap("diagcodes", "rule_codes"))
     return kept.select(
         *(["period_start"] if with_period else []),
@@ -236,7 +236,7 @@ def compare_rule_sets(docs: DataFrame, billing_groups: DataFrame | None, rules_a
 
     def side(rules: DataFrame, label: str) -> DataFrame:
         r = clean_rules(rules).select("keyword", "codes", "rule_codes")
-        return (pairs.join(F.broadcast(r), "keyword").where(~codes_overlap("diagcodes", "rule_codes"))
+        return (pairs.join(broadcast_if_small(r), "keyword").where(~codes_overlap("diagcodes", "rule_codes"))
                 .select(*key, F.lit(label).alias("side")))
 
     both_sides = side(rules_a, "a").unionByName(side(rules_b, "b"))

@@ -120,13 +120,15 @@ def top_sentences_per_doc(hits: DataFrame, k: int = 3) -> DataFrame:
 
 def keyword_limit(hits: DataFrame, n: int = 1_000_000) -> DataFrame:
     """Keep the hits of the first ``n`` distinct document ids per keyword (ids
-    in ascending order); ``n = 0`` keeps everything. The ranking runs on the
-    distinct (keyword, id) pairs, so a keyword's window never holds its
-    sentences, only its documents."""
+    in ascending order); ``n = 0`` keeps everything. Documents are numbered
+    per keyword over range-partitioned chunks, so a keyword matching a large
+    share of the collection is not ranked by a single task."""
+    from chartaudit.operators.sequences import prefix_within
+
     if n == 0:
         return hits
     docs = hits.select("keyword", "id").distinct()
-    ranked = docs.withColumn("_r", F.row_number().over(Window.partitionBy("keyword").orderBy("id")))
+    ranked = prefix_within(docs, ["keyword"], ["id"], {"_r": ("count", None, True)})
     kept = ranked.where(F.col("_r") <= n).drop("_r")
     return hits.join(kept, ["keyword", "id"], "left_semi")
 
