@@ -133,7 +133,7 @@ def keyword_matches(sentences: DataFrame, clauses: DataFrame, text: str = "sente
     # The clause table is small but read by several planning steps; store
     # it once in the shared checkpoint folder.
     checkpoint_root(sentences.sparkSession)
-    clauses = materialize(clauses, "clauses")
+    clauses = materialize(clauses, "clauses", single_file=True)
 
     branch_info = clauses.groupBy("keyword", "branch").agg(F.max(~F.col("negated")).alias("has_positive"))
     facts = clauses.agg(
@@ -173,7 +173,7 @@ def keyword_matches(sentences: DataFrame, clauses: DataFrame, text: str = "sente
                    .when(a["_rank"] == 2, F.transform(a["expansions"], lambda x: F.concat(F.lit("t:"), x)))
                    .otherwise(F.array(F.lit("*"))))
     anchors = branches.select("keyword", "_clauses", F.explode(anchor_keys).alias("_key"))
-    anchors = broadcast_if_small(materialize(anchors, "anchors"))
+    anchors = broadcast_if_small(materialize(anchors, "anchors", single_file=True))
 
     keys = F.transform(F.array_distinct(F.col(TOKENS)), lambda t: F.concat(F.lit("t:"), t))
     if prefix_lengths:

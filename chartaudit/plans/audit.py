@@ -68,7 +68,7 @@ class Audit:
         self.docs = docs
         self.billing_groups = billing_groups
         # Rules may come from parsed workbooks; read them once.
-        self.rules = materialize(rules.select("keyword", "codes"), "rules")
+        self.rules = materialize(rules.select("keyword", "codes"), "rules", single_file=True)
         self.periods = list(periods)
         self.tags = _check_tags(tags)
         self.lookback_type = lookback_type

@@ -81,14 +81,18 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df.repartition(target)
 
 
-def materialize(df: DataFrame, label: str = "table") -> DataFrame:
+def materialize(df: DataFrame, label: str = "table", single_file: bool = False) -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and
     return the stored table.
 
     This cuts the lineage like a reliable checkpoint, but computes the input
     once (an eager checkpoint of an unpersisted plan computes it twice), and
-    the stored files give the planner exact sizes for its join choices."""
+    the stored files give the planner exact sizes for its join choices.
+    ``single_file`` is for control tables derived from the rules, which
+    stay small whatever the size of the collection."""
     spark = df.sparkSession
+    if single_file:
+        df = df.coalesce(1)
     path = f"{checkpoint_root(spark).rstrip('/')}/chartaudit-tables/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)

@@ -99,7 +99,7 @@ def text_files(files: DataFrame) -> DataFrame:
     says ``latin1``, else UTF-8), text and its length in characters."""
     txt = files.where(F.col("path").endswith(".txt"))
     latin = F.col("path").contains("latin1")
-    out = txt.select("path", F.when(latin, "latin-1").otherwise("utf-8").alias("encoding"),
+    out = txt.select("path", F.when(latin, "Latin-1").otherwise("UTF-8").alias("encoding"),
                      F.when(latin, decode_text("content", "latin-1"))
                      .otherwise(decode_text("content", "utf-8")).alias("text"))
     return out.withColumn("chars", F.length("text").cast("int"))

@@ -64,9 +64,9 @@ def test_csv_and_text_files(spark):
     assert rows == [("a/sejours.csv", 2, "P1", "S1", None, None, ",D61", None, None),
                     ("a/sejours.csv", 4, "P2", "S2", None, None, "", None, None)]
     texts = {r["path"]: (r["encoding"], r["text"], r["chars"]) for r in text_files(files).collect()}
-    assert texts["b/notes_latin1.txt"] == ("latin-1", "Conclusion\xa0: revue", 18)
-    assert texts["b/bad.txt"] == ("utf-8", "ok � end", 8)
-    assert texts["b/empty.txt"] == ("utf-8", "", 0)
+    assert texts["b/notes_latin1.txt"] == ("Latin-1", "Conclusion\xa0: revue", 18)
+    assert texts["b/bad.txt"] == ("UTF-8", "ok � end", 8)
+    assert texts["b/empty.txt"] == ("UTF-8", "", 0)
 
 
 def test_folder_comparison(spark):
