@@ -666,3 +666,56 @@ WITH_TAGS_SQL = f"""
 SELECT id, ipp, "offset", sentence FROM ({SENTENCE_UNNEST_SQL})
 WHERE list_contains(coalesce(tagAvec, []), 'AVEC_NEGATION')
 """
+
+DATE_FORMAT_AUDIT_SQL = r"""
+WITH v AS (
+  SELECT source, 'dateDebut' AS field, dateDebut AS value FROM clinical_docs
+  UNION ALL SELECT source, 'dateFin', dateFin FROM clinical_docs
+)
+SELECT source, field,
+  CASE WHEN value IS NULL THEN 'null'
+       WHEN trim(value) = '' THEN 'empty'
+       WHEN regexp_full_match(value, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}([+-]\d{2}:?\d{2}|Z)')
+         THEN CASE WHEN try_strptime(substr(value, 1, 10), '%Y-%m-%d') IS NULL THEN 'invalid_date' ELSE 'iso_millis' END
+       WHEN regexp_full_match(value, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z')
+         THEN CASE WHEN try_strptime(substr(value, 1, 10), '%Y-%m-%d') IS NULL THEN 'invalid_date' ELSE 'iso_z' END
+       WHEN regexp_full_match(value, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}[+-]\d{4}')
+         THEN CASE WHEN try_strptime(substr(value, 1, 10), '%Y-%m-%d') IS NULL THEN 'invalid_date' ELSE 'iso_offset' END
+       ELSE 'other' END AS format,
+  count(*) AS "values"
+FROM v GROUP BY ALL
+"""
+
+DUPLICATE_DOCUMENTS_SQL = """
+WITH g AS (
+  SELECT context, id, count(*) AS rows, count(DISTINCT ipp) AS patients
+  FROM clinical_docs GROUP BY context, id HAVING count(*) > 1
+), d AS (
+  SELECT context, id, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM clinical_docs) GROUP BY context, id
+)
+SELECT g.context, g.id, g.rows, d.distinct_rows, g.patients FROM g JOIN d USING (context, id)
+"""
+
+COHORT_FILTER_SQL = f"""
+SELECT DISTINCT ON (context, id, ipp, indexed_at) id, ipp, source
+FROM clinical_docs
+WHERE context = 'current'
+  AND (ipp IN ('{COHORT_LIST[0]}') OR ipp BETWEEN '{COHORT_RANGE[0]}' AND '{COHORT_RANGE[1]}')
+"""
+
+GROUP_SEVERITY_PROFILE_SQL = """
+WITH stays AS (
+  SELECT DISTINCT ON (context, id, ipp, indexed_at)
+         replace(id, 'PMSI_', '') AS code_visite,
+         CAST(try_strptime(substr(dateDebut, 1, 10), '%Y-%m-%d') AS DATE) AS entreele,
+         CAST(try_strptime(substr(dateFin, 1, 10), '%Y-%m-%d') AS DATE) AS sortie
+  FROM clinical_docs WHERE context = 'current' AND source = 'PMSI'
+), grouped AS (
+  SELECT substr(g.ghm_code, 1, 5) AS root, substr(g.ghm_code, 6, 1) AS severity, s.code_visite,
+         min(date_diff('day', s.entreele, s.sortie)) AS days
+  FROM stays s JOIN (SELECT DISTINCT code_visite, ghm_code FROM billing_groups) g USING (code_visite)
+  WHERE s.entreele IS NOT NULL AND s.sortie IS NOT NULL AND length(g.ghm_code) = 6
+  GROUP BY ALL
+)
+SELECT root, severity, count(*) AS stays, avg(days) AS mean_days FROM grouped GROUP BY ALL
+"""

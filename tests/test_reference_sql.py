@@ -19,12 +19,18 @@ CASES = {
     "sentence_unnest": jobs.SENTENCE_UNNEST_SQL,
     "free_of_tags": jobs.FREE_OF_TAGS_SQL,
     "with_tags": jobs.WITH_TAGS_SQL,
+    "date_format_audit": jobs.DATE_FORMAT_AUDIT_SQL,
+    "duplicate_documents": jobs.DUPLICATE_DOCUMENTS_SQL,
+    "cohort_filter": jobs.COHORT_FILTER_SQL,
+    "group_severity_profile": jobs.GROUP_SEVERITY_PROFILE_SQL,
 }
 
 
 def _norm(value):
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None) if value.tzinfo is None else value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(value, float):
+        return round(value, 9)
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     return value
