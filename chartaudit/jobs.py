@@ -719,3 +719,169 @@ WITH stays AS (
 )
 SELECT root, severity, count(*) AS stays, avg(days) AS mean_days FROM grouped GROUP BY ALL
 """
+
+
+# ------------------------------------------------------ single operators
+# Each runs one operator of the library over the tables, for inspection
+# and as a building block on its own.
+
+def document_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current version of the document collection, as stored."""
+    return version(_docs(spark, data_dir))
+
+
+def patient_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current version of the patient records, as stored."""
+    return version(ClinicalTables(spark, data_dir).patients())
+
+
+def patient_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current documents of a patient list (the placeholder patient)."""
+    docs = D.drop_copies(version(_docs(spark, data_dir)))
+    return D.cohort_filter(docs, list(COHORT_LIST)).select("id", "ipp", "source")
+
+
+def patient_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current documents of an inclusive patient id range."""
+    docs = D.drop_copies(version(_docs(spark, data_dir)))
+    return D.cohort_filter(docs, None, *COHORT_RANGE).select("id", "ipp", "source")
+
+
+def source_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current reports and tumour records."""
+    docs = D.drop_copies(version(_docs(spark, data_dir)))
+    return D.source_filter(docs, ["CR", "Fiche tumeur"]).select("id", "ipp", "source")
+
+
+def type_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current anaesthesia and operative reports, by type label."""
+    return type_id_filter(spark, data_dir)
+
+
+def id_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current documents whose id is referenced by a patient record."""
+    from chartaudit.plans.documents import linked_document_ids
+
+    t = ClinicalTables(spark, data_dir)
+    docs = D.drop_copies(version(t.documents()))
+    return docs.join(linked_document_ids(t.patients()), "id", "left_semi").select("id", "ipp", "source")
+
+
+def stay_length_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current stays lasting more than two days."""
+    stays = ST.dated_stays(ST.extract_stays(version(_docs(spark, data_dir))))
+    return stays.where(F.datediff("sortie", "entreele") > ST.MIN_STAY_DAYS)
+
+
+def code_exclusion_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current stays that are not radiotherapy stays."""
+    stays = ST.extract_stays(version(_docs(spark, data_dir)))
+    keep = F.lit(True)
+    for marker in ST.RADIOTHERAPY_PROCEDURES:
+        keep = keep & ~F.col("actes").contains(marker)
+    return stays.where(keep & ~F.coalesce(F.col("diagcodes").rlike(ST.RADIOTHERAPY_DIAGNOSIS), F.lit(False)))
+
+
+def group_enrich_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eligible stays of the audit period with their billing groups."""
+    audit = _audit(spark, data_dir)
+    return audit.stays().join(audit.groups(), ["period_start", "code_visite"], "left")
+
+
+def cohort_semi_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current reports of patients having an eligible stay in the period."""
+    audit = _audit(spark, data_dir)
+    cohort = audit.stays().select(F.col("patient_ipp").alias("ipp")).distinct()
+    docs = D.drop_copies(version(_docs(spark, data_dir)).where(F.col("source") == "CR"))
+    return docs.join(cohort, "ipp", "left_semi").select("id", "ipp")
+
+
+def stay_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits placed in eligible stays by their own dates."""
+    return stay_sentence_pairs(spark, data_dir).where(~F.col("lookback_only"))
+
+
+def lookback_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Anaesthesia hits reaching an eligible stay only through the look-back."""
+    return stay_sentence_pairs(spark, data_dir).where(F.col("lookback_only"))
+
+
+def rule_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Placed hits with every rule row of their keyword, and whether a rule
+    code is already on the stay."""
+    from chartaudit.functions.codes import codes_overlap as overlap
+    from chartaudit.operators.rules import clean_rules
+
+    audit = _audit(spark, data_dir)
+    rules = clean_rules(audit.rules).select("keyword", "codes", "rule_codes")
+    pairs = audit.pairs().select("code_visite", "patient_ipp", "keyword", "id", "offset", "diagcodes")
+    return (pairs.join(rules, "keyword").withColumn("already_coded", overlap("diagcodes", "rule_codes"))
+            .drop("rule_codes"))
+
+
+def distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct patients with an eligible stay and distinct rule keywords."""
+    audit = _audit(spark, data_dir)
+    patients = audit.stays().select(F.lit("patient").alias("kind"), F.col("patient_ipp").alias("value"))
+    keywords = audit.keywords().select(F.lit("keyword").alias("kind"), F.col("keyword").alias("value"))
+    return patients.distinct().unionByName(keywords)
+
+
+def procedure_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Folded procedure string of each current stay."""
+    return extract_stays(spark, data_dir).select("code_visite", "actes")
+
+
+def diagnosis_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Folded diagnosis string (codes and categories) of each current stay."""
+    return extract_stays(spark, data_dir).select("code_visite", "diagcodes")
+
+
+def strip_namespace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stay ids and diagnosis codes without their namespaces."""
+    from chartaudit.functions import codes as C
+
+    stays = D.drop_copies(version(_docs(spark, data_dir)).where(F.col("source") == ST.STAY_SOURCE))
+    return stays.select("id", C.strip_namespace("id", C.STAY_ID_PREFIX).alias("code_visite"),
+                        C.diagnosis_codes("diagnostics").alias("codes"))
+
+
+def code_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct diagnosis codes of current stays with their categories."""
+    from chartaudit.functions import codes as C
+
+    stays = version(_docs(spark, data_dir)).where(F.col("source") == ST.STAY_SOURCE)
+    codes = stays.select(F.explode(C.diagnosis_codes("diagnostics")).alias("code")).distinct()
+    return codes.select("code", C.code_category("code").alias("category"))
+
+
+def severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct billing group codes with their severity level."""
+    from chartaudit.functions import codes as C
+
+    groups = ClinicalTables(spark, data_dir).billing_groups().select("ghm_code").distinct()
+    return groups.select("ghm_code", C.severity("ghm_code").alias("code_severite"))
+
+
+def iso_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start day of each current document as written and as a UTC day."""
+    from chartaudit.functions.dates import day_as_written, utc_day
+
+    docs = D.drop_copies(version(_docs(spark, data_dir)))
+    return docs.select("id", "ipp", "dateDebut", day_as_written("dateDebut").alias("day_as_written"),
+                       utc_day("dateDebut").alias("utc_day"))
+
+
+def format_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eligible stays with their days written as day/month/year."""
+    from chartaudit.functions.dates import format_day
+
+    stays = eligible_stays(spark, data_dir)
+    return stays.select("code_visite", format_day("entreele").alias("entreele"),
+                        format_day("sortie").alias("sortie"))
+
+
+def document_link(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Viewer link of each current report."""
+    docs = D.drop_copies(version(_docs(spark, data_dir)).where(F.col("source") == "CR"))
+    return docs.select("id", "ipp", F.concat(F.lit(VIEWER_URL), F.col("id")).alias("document_link"))
