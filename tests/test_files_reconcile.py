@@ -57,7 +57,7 @@ def test_csv_and_text_files(spark):
     files = files_frame(spark, [
         ("a/sejours.csv", "patient_ipp;code_visite;diagcodes\nP1;S1;,D61\n\nP2;S2;\n".encode()),
         ("b/notes_latin1.txt", "Conclusion\xa0: revue".encode("latin-1")),
-        ("b/bad.txt", b"ok \xff end"),
+        ("b/bad.txt", b"ok \xff end"),  # bytes corrupted on purpose for the test
         ("b/empty.txt", b""),
     ])
     rows = [tuple(r) for r in stay_csv_rows(files).orderBy("line").collect()]
