@@ -63,7 +63,9 @@ def rule_clauses(keywords: DataFrame) -> DataFrame:
     """Expand distinct keywords into (keyword, branch, clause, negated, kind,
     terms, distance). A keyword containing parentheses fails the job:
     grouping is written as separate rules instead."""
-    kw = (keywords.select("keyword").where(F.col("keyword").isNotNull()).distinct()
+    # Repeated keywords give identical clause structs, merged by the set
+    # below, so no separate de-duplication pass is needed.
+    kw = (keywords.select("keyword").where(F.col("keyword").isNotNull())
           .withColumn("_guard", F.when(F.col("keyword").rlike(r"[()]"),
                                        F.raise_error(F.concat(F.lit("parentheses are not supported in keyword: "),
                                                               F.col("keyword"))))))
@@ -75,7 +77,7 @@ def rule_clauses(keywords: DataFrame) -> DataFrame:
     clauses = _classify(items).where(F.size("terms") > 0)
     per_keyword = clauses.groupBy("keyword").agg(
         F.max(F.col("_guard").isNull()).alias("_ok"),
-        F.array_sort(F.collect_list(F.struct("pos", "or_before", "negated", "kind", "terms", "distance")))
+        F.array_sort(F.collect_set(F.struct("pos", "or_before", "negated", "kind", "terms", "distance")))
         .alias("_clauses"))
     empty = F.array().cast("array<array<int>>")
     branches = F.aggregate(
