@@ -885,3 +885,86 @@ def document_link(spark: SparkSession, data_dir: str) -> DataFrame:
     """Viewer link of each current report."""
     docs = D.drop_copies(version(_docs(spark, data_dir)).where(F.col("source") == "CR"))
     return docs.select("id", "ipp", F.concat(F.lit(VIEWER_URL), F.col("id")).alias("document_link"))
+
+_CURRENT_STAYS_SQL = """
+  SELECT DISTINCT ipp, code_visite, entreele, sortie FROM (
+    SELECT DISTINCT ON (context, id, ipp, indexed_at) ipp, replace(id, 'PMSI_', '') AS code_visite,
+           CAST(try_strptime(substr(dateDebut, 1, 10), '%Y-%m-%d') AS DATE) AS entreele,
+           CAST(try_strptime(substr(dateFin, 1, 10), '%Y-%m-%d') AS DATE) AS sortie
+    FROM clinical_docs WHERE context = 'current' AND source = 'PMSI')
+  WHERE entreele IS NOT NULL AND sortie IS NOT NULL
+"""
+
+_REPORTS_SQL = """
+  SELECT id, ipp, CAST(try_strptime(substr(dateDebut, 1, 10), '%Y-%m-%d') AS DATE) AS day, type
+  FROM (SELECT DISTINCT ON (context, id, ipp, indexed_at) id, ipp, dateDebut, type.libelle AS type
+        FROM clinical_docs WHERE context = 'current' AND source = 'CR')
+  WHERE try_strptime(substr(dateDebut, 1, 10), '%Y-%m-%d') IS NOT NULL
+"""
+
+OVERLAPPING_STAYS_SQL = f"""
+WITH s AS ({_CURRENT_STAYS_SQL})
+SELECT a.ipp, a.code_visite AS code_visite_a, b.code_visite AS code_visite_b,
+       CAST(date_diff('day', greatest(a.entreele, b.entreele), least(a.sortie, b.sortie)) + 1 AS INTEGER)
+           AS overlap_days
+FROM s a JOIN s b ON a.ipp = b.ipp AND a.code_visite < b.code_visite
+WHERE a.entreele <= b.sortie AND b.entreele <= a.sortie
+  AND a.sortie >= a.entreele AND b.sortie >= b.entreele
+"""
+
+PATIENT_TIMELINE_SQL = f"""
+WITH e AS (
+  SELECT ipp, entreele AS day, 'stay' AS kind, code_visite AS event_id FROM ({_CURRENT_STAYS_SQL})
+  UNION ALL
+  SELECT ipp, CAST(try_strptime(substr(dateDebut, 1, 10), '%Y-%m-%d') AS DATE), 'report', id
+  FROM (SELECT DISTINCT ON (context, id, ipp, indexed_at) id, ipp, dateDebut FROM clinical_docs
+        WHERE context = 'current' AND source IN ('CR', 'Fiche tumeur'))
+)
+SELECT ipp, CAST(row_number() OVER w AS INTEGER) AS seq, day, kind, event_id,
+       CAST(date_diff('day', lag(day) OVER w, day) AS INTEGER) AS gap_days
+FROM e WHERE ipp IS NOT NULL AND day IS NOT NULL
+WINDOW w AS (PARTITION BY ipp ORDER BY day, kind, event_id)
+"""
+
+STAY_DOCUMENT_COVERAGE_SQL = f"""
+WITH s AS ({_CURRENT_STAYS_SQL}), r AS ({_REPORTS_SQL})
+SELECT s.code_visite, s.ipp,
+       count(r.id) FILTER (WHERE r.day BETWEEN s.entreele AND s.sortie) AS reports,
+       count(r.id) FILTER (WHERE r.type = 'CR d''anesthésie' AND r.day < s.entreele
+                           AND r.day >= s.entreele - INTERVAL 90 DAY) AS lookback_reports
+FROM s LEFT JOIN r ON r.ipp = s.ipp
+GROUP BY s.code_visite, s.ipp
+"""
+
+STAY_EPISODE_CHAINS_SQL = f"""
+WITH s AS ({_CURRENT_STAYS_SQL}),
+o AS (
+  SELECT *, max(sortie) OVER (PARTITION BY ipp ORDER BY entreele, code_visite
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_out
+  FROM s
+), f AS (
+  SELECT *, sum(CASE WHEN prev_out IS NULL OR entreele > prev_out + INTERVAL 1 DAY THEN 1 ELSE 0 END)
+              OVER (PARTITION BY ipp ORDER BY entreele, code_visite) AS episode
+  FROM o
+), e AS (
+  SELECT ipp, episode, min(entreele) AS episode_start, max(sortie) AS episode_end,
+         CAST(count(DISTINCT code_visite) AS INTEGER) AS episode_stays
+  FROM f GROUP BY ipp, episode
+)
+SELECT f.code_visite, f.ipp, CAST(e.episode_start AS DATE) AS episode_start,
+       CAST(e.episode_end AS DATE) AS episode_end, e.episode_stays
+FROM f JOIN e USING (ipp, episode)
+"""
+
+ORPHAN_REPORTS_SQL = f"""
+WITH s AS ({_CURRENT_STAYS_SQL}), r AS ({_REPORTS_SQL})
+SELECT r.id, r.ipp, r.day, r.type,
+       (SELECT CAST(min(CASE WHEN r.day < s.entreele THEN date_diff('day', r.day, s.entreele)
+                             WHEN r.day > s.sortie THEN date_diff('day', s.sortie, r.day) ELSE 0 END) AS INTEGER)
+        FROM s WHERE s.ipp = r.ipp) AS nearest_gap_days
+FROM r
+WHERE NOT EXISTS (
+  SELECT 1 FROM s WHERE s.ipp = r.ipp
+    AND (r.day BETWEEN s.entreele AND s.sortie
+         OR (r.type = 'CR d''anesthésie' AND r.day BETWEEN s.entreele - INTERVAL 90 DAY AND s.sortie)))
+"""

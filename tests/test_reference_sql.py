@@ -23,6 +23,11 @@ CASES = {
     "duplicate_documents": jobs.DUPLICATE_DOCUMENTS_SQL,
     "cohort_filter": jobs.COHORT_FILTER_SQL,
     "group_severity_profile": jobs.GROUP_SEVERITY_PROFILE_SQL,
+    "overlapping_stays": jobs.OVERLAPPING_STAYS_SQL,
+    "patient_timeline": jobs.PATIENT_TIMELINE_SQL,
+    "stay_document_coverage": jobs.STAY_DOCUMENT_COVERAGE_SQL,
+    "stay_episode_chains": jobs.STAY_EPISODE_CHAINS_SQL,
+    "orphan_reports": jobs.ORPHAN_REPORTS_SQL,
 }
 
 
