@@ -11,32 +11,34 @@ from pyspark.sql import functions as F
 DOCUMENT_FIELDS = ("id", "ipp", "source", "dateDebut")
 
 
+#: Sentence subfields: output name, stored field and type.
+SUBFIELDS = {
+    "sentence": ("texte", "string"),
+    "sentence_type": ("type", "string"),
+    "sentence_order": ("ordre", "int"),
+    "tagAvec": ("tagAvec", "array<string>"),
+    "tagSans": ("tagSans", "array<string>"),
+}
+
+
 def explode_sentences(docs: DataFrame, fields: Sequence[str] = DOCUMENT_FIELDS,
-                      with_labels: bool = True) -> DataFrame:
+                      with_labels: bool = True, subfields: Sequence[str] = tuple(SUBFIELDS)) -> DataFrame:
     """One row per element of ``phrases`` with its document's ``fields``.
 
-    Only the sentence subfields that are used are zipped together, so the
-    scan reads no other nested column. ``offset`` is the 0-based position,
-    ``sentence_order`` the stored ordinal. Null or empty ``phrases`` give no
-    rows."""
-    zipped = F.arrays_zip(
-        F.col("phrases.texte").alias("sentence"),
-        F.col("phrases.type").alias("sentence_type"),
-        F.col("phrases.ordre").alias("sentence_order"),
-        F.col("phrases.tagAvec").alias("tagAvec"),
-        F.col("phrases.tagSans").alias("tagSans"),
-    )
+    Only the listed sentence ``subfields`` are zipped together, so the scan
+    reads no other nested column; the others are typed nulls. ``offset`` is
+    the 0-based position, ``sentence_order`` the stored ordinal. Null or
+    empty ``phrases`` give no rows."""
+    wanted = [name for name in SUBFIELDS if name in subfields]
+    zipped = F.arrays_zip(*[F.col(f"phrases.{SUBFIELDS[name][0]}").alias(name) for name in wanted])
     cols = [F.col(f) for f in fields]
     if with_labels:
         cols += [F.col("type.libelle").alias("type"), F.col("sousType.libelle").alias("sousType")]
     exploded = docs.select(*cols, F.posexplode(zipped).alias("offset", "_s"))
     return exploded.select(
         *[c for c in exploded.columns if c not in ("_s",)],
-        F.col("_s.sentence_order").alias("sentence_order"),
-        F.col("_s.sentence").alias("sentence"),
-        F.col("_s.sentence_type").alias("sentence_type"),
-        F.col("_s.tagAvec").alias("tagAvec"),
-        F.col("_s.tagSans").alias("tagSans"),
+        *[(F.col(f"_s.{name}") if name in wanted else F.lit(None).cast(SUBFIELDS[name][1])).alias(name)
+          for name in ("sentence_order", "sentence", "sentence_type", "tagAvec", "tagSans")],
     )
 
 

@@ -72,7 +72,8 @@ def search_sentences(docs: DataFrame, keywords: DataFrame | Iterable[str], *,
         day = day_as_written("dateDebut")
         d = d.join(spans, (F.col("ipp") == F.col("patient_ipp")) & day.between(F.col("_lo"), F.col("_hi")),
                    "left_semi")
-    sentences = explode_sentences(d, fields=fields)
+    needed = ["sentence", "sentence_order", "tagSans"] + (["tagAvec"] if tag_with else [])
+    sentences = explode_sentences(d, fields=fields, subfields=needed)
     sentences = free_of_tags(with_tags(sentences, tag_with), tag_free_of)
     sentences = sentences.drop("tagAvec", "sentence_type")
     clauses = rule_clauses(keyword_frame(spark, keywords))
