@@ -225,8 +225,7 @@ def coding_gap_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per rule keyword: hits, stays reached and findings."""
-    audit = _audit(spark, data_dir)
-    return A.keyword_yield(audit, audit.findings(VIEWER_URL))
+    return A.keyword_yield(_audit(spark, data_dir), VIEWER_URL)
 
 
 # -------------------------------------------------------------- documents

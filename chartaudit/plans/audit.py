@@ -209,16 +209,22 @@ def coding_gap_rate(audit: Audit, findings: DataFrame) -> DataFrame:
     return agg.withColumn("rate", F.col("flagged") / F.col("stays"))
 
 
-def keyword_yield(audit: Audit, findings: DataFrame) -> DataFrame:
-    """Per rule keyword: hits (sentences, documents, patients), placed stays
-    and findings; keywords without hits show zeros."""
+def keyword_yield(audit: Audit, base_url: str = "") -> DataFrame:
+    """Per rule keyword: the cohort's hits (sentences, documents, patients),
+    the stays they reach and the findings; keywords without hits show zeros.
+    One stored search serves the counts and the pairing (pairing keeps only
+    hits inside a stay, so the wider hit set gives the same pairs)."""
     kw = audit.keywords()
-    hits = audit.hits(within_stay_days=False).groupBy("keyword").agg(
+    hits = materialize(audit.hits(within_stay_days=False), "cohort-hits")
+    pairs = place_in_stays(audit.stays(), hits, lookback_type=audit.lookback_type,
+                           lookback_days=audit.lookback_days)
+    findings = audit.findings_of(pairs, base_url)
+    counts = hits.groupBy("keyword").agg(
         F.count(F.lit(1)).alias("sentences"), F.count_distinct("id").alias("documents"),
         F.count_distinct("ipp").alias("patients"))
-    stays = audit.pairs().groupBy("keyword").agg(F.count_distinct("code_visite").alias("stays"))
+    stays = pairs.groupBy("keyword").agg(F.count_distinct("code_visite").alias("stays"))
     found = findings.groupBy("keyword").agg(F.count(F.lit(1)).alias("findings"))
-    out = kw.join(hits, "keyword", "left").join(stays, "keyword", "left").join(found, "keyword", "left")
+    out = kw.join(counts, "keyword", "left").join(stays, "keyword", "left").join(found, "keyword", "left")
     return out.select("keyword", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
                                    for c in ("sentences", "documents", "patients", "stays", "findings")])
 
