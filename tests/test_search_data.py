@@ -25,3 +25,24 @@ def test_keyword_join_equals_brute_force(spark, data_root):
     got = {tuple(r) for r in jobs.keyword_join(spark, sf).collect()}
     assert got == expected
     assert len(expected) > 100
+
+
+def test_keyword_limit_and_hit_order_on_real_hits(spark, data_root):
+    from chartaudit.plans.search import hit_order, keyword_limit
+    from chartaudit.plans.search import search_sentences
+    from chartaudit.sources.tables import ClinicalTables
+
+    t = ClinicalTables(spark, os.path.join(data_root, "sf0.001"))
+    hits = search_sentences(t.documents(), t.rules())
+    rows = [(r["keyword"], r["id"], r["ipp"], r["offset"], r["patient_ipp"], r["dateDebut"]) for r in hits.collect()]
+    kept = {(r["keyword"], r["id"], r["ipp"], r["offset"]) for r in keyword_limit(hits, 2).collect()}
+    first_ids = {}
+    for k, i, *_ in rows:
+        first_ids.setdefault(k, set()).add(i)
+    first_ids = {k: sorted(v)[:2] for k, v in first_ids.items()}
+    assert kept == {(k, i, p, o) for k, i, p, o, *_ in rows if i in first_ids[k]}
+
+    ordered = [(r["patient_ipp"], r["keyword"], r["dateDebut"], r["id"], r["offset"])
+               for r in hit_order(hits).orderBy("position").collect()]
+    key = lambda r: tuple((v is not None, v) for v in r)  # nulls first
+    assert ordered == sorted([(p, k, d, i, o) for k, i, _, o, p, d in rows], key=key)
