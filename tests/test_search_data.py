@@ -46,3 +46,19 @@ def test_keyword_limit_and_hit_order_on_real_hits(spark, data_root):
                for r in hit_order(hits).orderBy("position").collect()]
     key = lambda r: tuple((v is not None, v) for v in r)  # nulls first
     assert ordered == sorted([(p, k, d, i, o) for k, i, _, o, p, d in rows], key=key)
+
+
+def test_approx_patients_within_tolerance(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from chartaudit.plans.search import approx_patients_per_keyword, matches_over_all_sources
+    from chartaudit.sources.tables import ClinicalTables
+
+    t = ClinicalTables(spark, os.path.join(data_root, "sf0.01"))
+    matches = matches_over_all_sources(t.documents(), t.rules())
+    exact = {r["keyword"]: r["n"] for r in
+             matches.groupBy("keyword").agg(F.count_distinct("ipp").alias("n")).collect()}
+    approx = {r["keyword"]: r["patients"] for r in approx_patients_per_keyword(matches).collect()}
+    assert approx.keys() == exact.keys()
+    for k, n in exact.items():
+        assert abs(approx[k] - n) <= max(0.05 * n, 10)
