@@ -56,3 +56,29 @@ def test_job_matches_reference_sql(spark, data_root, name):
     expected = con.execute(CASES[name]).fetchall()
     got = [tuple(r) for r in df.collect()]
     assert _rows(got) == _rows(expected)
+
+
+def test_stay_length_quantiles_rank_error(spark, data_root):
+    import math
+
+    sf = os.path.join(data_root, "sf0.01")
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf}/{t}.parquet')")
+    lengths = {}
+    for group, days in con.execute(f"""
+        WITH s AS ({jobs._CURRENT_STAYS_SQL})
+        SELECT g.ghm_code, min(date_diff('day', s.entreele, s.sortie))
+        FROM s JOIN (SELECT DISTINCT code_visite, ghm_code FROM billing_groups) g USING (code_visite)
+        GROUP BY g.ghm_code, s.code_visite""").fetchall():
+        lengths.setdefault(group, []).append(days)
+    got = {r["ghm_code"]: r for r in jobs.stay_length_quantiles(spark, sf).collect()}
+    assert got.keys() == lengths.keys()
+    for group, values in lengths.items():
+        values.sort()
+        n = len(values)
+        assert got[group]["stays"] == n
+        for q, col in ((0.5, "p50"), (0.9, "p90")):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, v in enumerate(values) if v == got[group][col]]
+            assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n
