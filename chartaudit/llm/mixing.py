@@ -91,7 +91,7 @@ def _block_range(block_words: int) -> Column:
     return F.expr(f"sequence(first_word div {block_words}, (first_word + size - 1) div {block_words})")
 
 
-def words_taken(docs: DataFrame, block_words: int = 128, shards: int = 16, seed: int = 1) -> DataFrame:
+def words_taken(docs: DataFrame, block_words: int = 64, shards: int = 16, seed: int = 1) -> DataFrame:
     """How many words of each document the mixture takes, repeats counted.
 
     Returns doc_id, size, source_size, target and taken. The same table gives
