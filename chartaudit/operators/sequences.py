@@ -16,6 +16,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartaudit.operators.joins import null_safe_join
+from chartaudit.session import materialize
+
 _KINDS = ("sum", "max", "min", "lag", "count")
 
 
@@ -41,6 +44,8 @@ def prefix_within(df: DataFrame, group: Sequence[str], order: Sequence[Column |
                .sortWithinPartitions(*group, *order_cols)
                .withColumn("_part", F.spark_partition_id())
                .withColumn("_mono", F.monotonically_increasing_id()))
+    # Planned a second time, the ranges would come from another sample.
+    chunked = materialize(chunked, "ordered-chunks")
     local = Window.partitionBy("_part", *group).orderBy("_mono")
     incl = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     excl = local.rowsBetween(Window.unboundedPreceding, -1)
@@ -70,7 +75,7 @@ def prefix_within(df: DataFrame, group: Sequence[str], order: Sequence[Column |
             carries.append(_agg(kind, F.col(f"_s_{name}")).over(before).alias(f"_c_{name}"))
     carry = summary.select("_part", *group, *carries)
 
-    joined = chunked.join(carry, ["_part", *group])
+    joined = null_safe_join(chunked, carry, ["_part", *group])
     outputs = {}
     for name, (kind, _col, _inc) in values.items():
         lo, ca = F.col(f"_l_{name}"), F.col(f"_c_{name}") if kind != "count" else None

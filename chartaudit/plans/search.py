@@ -20,7 +20,7 @@ from chartaudit.operators.documents import cohort_filter, source_filter, type_id
 from chartaudit.operators.matching import keyword_matches
 from chartaudit.operators.rules import rule_clauses
 from chartaudit.operators.sentences import explode_sentences, free_of_tags, with_tags
-from chartaudit.session import spread
+from chartaudit.session import materialize, spread
 from chartaudit.sources.tables import CURRENT, version
 
 #: Default sources of a sentence search.
@@ -143,6 +143,8 @@ def hit_order(hits: DataFrame) -> DataFrame:
     ordered = hits.select(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in keys])
     indexed = ordered.withColumn("_part", F.spark_partition_id()) \
         .withColumn("_mono", F.monotonically_increasing_id())
+    # Planned a second time, the ranges would come from another sample.
+    indexed = materialize(indexed, "ordered-hits")
     sizes = indexed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     starts = sizes.withColumn("_start", F.sum("_n").over(
         Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).fillna(0, ["_start"])
@@ -161,7 +163,7 @@ def hit_union(labelled: Sequence[tuple[str, DataFrame]]) -> DataFrame:
     return out
 
 
-def approx_patients_per_keyword(matches: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_patients_per_keyword(matches: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct non-null patients per keyword (HyperLogLog++)."""
     return (matches.groupBy("keyword")
             .agg(F.approx_count_distinct("ipp", rsd).cast("long").alias("patients")))

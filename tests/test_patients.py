@@ -24,6 +24,16 @@ def test_prefix_within_matches_window(spark):
     assert got.exceptAll(ref).count() == 0 and ref.exceptAll(got).count() == 0
 
 
+def test_prefix_within_keeps_every_row_of_many_and_of_null_groups(spark):
+    # Enough rows that range boundaries come from a sample.
+    df = spark.range(200_000).select(F.when(F.col("id") % 3 > 0, F.col("id") % 1000).alias("g"), F.xxhash64("id").alias("k"))
+    out = prefix_within(df, ["g"], ["k"], {"seq": ("count", None, True)}, partitions=16)
+    per_group = out.groupBy("g").agg(F.count("*").alias("n"), F.min("seq").alias("first"), F.max("seq").alias("last"),
+                                     F.count_distinct("seq").alias("places"))
+    wrong = per_group.where("first <> 1 or last <> n or places <> n").count()
+    assert out.count() == 200_000 and wrong == 0
+
+
 def _random_stays(seed, n=60):
     rng = random.Random(seed)
     out = []
