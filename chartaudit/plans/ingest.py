@@ -3,6 +3,8 @@ version merges, the stay table and the rule sheet."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,20 +80,34 @@ def patient_ingest(patients: DataFrame, out_dir: str) -> DataFrame:
 
 # --------------------------------------------------------- latest tables
 
-def _list_versions(spark, target_dir: str) -> list[str]:
+#: Parts of a merged table by the hash of its key; a merge rewrites those it touches.
+BUCKETS = 64
+
+
+def _versions(spark, target_dir: str) -> tuple[int, dict[int, str]]:
+    """The highest version number in use, and for each bucket its folder in the
+    latest version that was written to the end."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(target_dir)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
-        return []
-    names = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
-    return sorted(n for n in names if n.startswith("v") and n[1:].isdigit())
+        return 0, {}
+    names = sorted(n for s in fs.listStatus(path) if (n := s.getPath().getName()).startswith("v") and n[1:].isdigit())
+    latest = {}
+    for name in names:
+        folder = jvm.org.apache.hadoop.fs.Path(f"{target_dir}/{name}")
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")):
+            for part in fs.listStatus(folder):
+                if (bucket := part.getPath().getName()).startswith("_key_hash="):
+                    latest[int(bucket.partition("=")[2])] = f"{target_dir}/{name}/{bucket}"
+    return int(names[-1][1:]) if names else 0, latest
 
 
 def current_version(spark, target_dir: str) -> DataFrame | None:
-    """The latest committed version of a table kept by :func:`merge_latest`."""
-    versions = _list_versions(spark, target_dir)
-    return spark.read.parquet(f"{target_dir}/{versions[-1]}") if versions else None
+    """The table that :func:`merge_latest` keeps; None before the first merge
+    that was written to the end."""
+    _, latest = _versions(spark, target_dir)
+    return spark.read.parquet(*latest.values()) if latest else None
 
 
 def merge_latest(batch: DataFrame, target_dir: str, key: list[str], rank: F.Column,
@@ -100,24 +116,27 @@ def merge_latest(batch: DataFrame, target_dir: str, key: list[str], rank: F.Colu
     row with the greatest ``rank`` and the set of distinct source-row
     ``fingerprint`` values seen.
 
-    Each merge writes a new numbered version folder and never rewrites the
-    one it reads, so a failed run leaves the previous version intact. The
-    result does not depend on batch order or repetition."""
+    A merge writes the buckets it touches to a new numbered folder and changes
+    no other. What an interrupted merge left is ignored. The result does not
+    depend on batch order or repetition."""
     spark = batch.sparkSession
-    payload = [c for c in batch.columns]
+    payload = batch.columns
+    bucket = F.pmod(F.xxhash64(*key), F.lit(BUCKETS)).cast("int")
     incoming = batch.select(*payload, rank.alias("_rank"), F.array(fingerprint).alias("_seen"))
-    previous = current_version(spark, target_dir)
-    rows = incoming if previous is None else previous.unionByName(incoming)
+    number, latest = _versions(spark, target_dir)
+    touched = {row[0] for row in incoming.select(bucket).distinct().collect()}  # at most BUCKETS
+    earlier = [path for b, path in latest.items() if b in touched]
+    rows = spark.read.parquet(*earlier).unionByName(incoming) if earlier else incoming
     merged = rows.groupBy(*key).agg(
         F.max_by(F.struct(*[c for c in payload if c not in key]), "_rank").alias("_row"),
         F.max("_rank").alias("_rank"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("_seen")))).alias("_seen"))
     out = merged.select(*key, "_row.*", "_rank", "_seen").select(*payload, "_rank", "_seen")
-    versions = _list_versions(spark, target_dir)
-    number = int(versions[-1][1:]) + 1 if versions else 1
-    path = f"{target_dir}/v{number:06d}"
-    out.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    if touched or not latest:
+        (out.withColumn("_key_hash", bucket).repartition("_key_hash").write.mode("errorifexists")
+         .partitionBy("_key_hash").parquet(f"{target_dir}/v{number + 1:06d}"))
+    table = current_version(spark, target_dir)
+    return out if table is None else table
 
 
 def _context_rank() -> F.Column:
@@ -125,22 +144,27 @@ def _context_rank() -> F.Column:
                     F.col("context"))
 
 
+def _contexts(docs: DataFrame) -> list[str | None]:
+    """The collection versions in ``docs``: a handful, one per export."""
+    return [row[0] for row in docs.select("context").distinct().orderBy("context").collect()] or [None]
+
+
 def document_version_merge(docs: DataFrame, target_dir: str,
-                           order: tuple[str, ...] = ("2024_06", "current")) -> DataFrame:
+                           order: Sequence[str] | None = None) -> DataFrame:
     """Merge every collection version into the latest-document table keyed by
     (id, ipp); ``versions`` counts the distinct rows seen for the key."""
     from chartaudit.operators.documents import drop_copies
 
     table = None
     fp = F.sha2(F.to_json(F.struct(*[F.col(c) for c in docs.columns])), 256)
-    for context in order:
-        batch = drop_copies(docs.where(F.col("context") == context))
+    for context in order or _contexts(docs):
+        batch = drop_copies(docs.where(F.col("context").eqNullSafe(context)))
         table = merge_latest(batch, target_dir, ["id", "ipp"], _context_rank(), fp)
     return table.select("id", "ipp", "context", "indexed_at", F.size("_seen").cast("int").alias("versions"))
 
 
 def stay_table_upsert(docs: DataFrame, target_dir: str,
-                      order: tuple[str, ...] = ("2024_06", "current")) -> DataFrame:
+                      order: Sequence[str] | None = None) -> DataFrame:
     """Maintain the stay table keyed by code_visite from billing documents of
     every version, applied batch by batch; the latest indexed row wins."""
     from chartaudit.operators.stays import flatten_stays, stay_documents
@@ -148,8 +172,8 @@ def stay_table_upsert(docs: DataFrame, target_dir: str,
     cols = ["patient_ipp", "code_visite", "entreele", "sortie", "diagcodes", "actes", "indexed_at"]
     fp = F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
     table = None
-    for context in order:
-        rows = flatten_stays(stay_documents(docs.where(F.col("context") == context)),
+    for context in order or _contexts(docs):
+        rows = flatten_stays(stay_documents(docs.where(F.col("context").eqNullSafe(context))),
                              keep=["indexed_at", "context"])
         table = merge_latest(rows, target_dir, ["code_visite"], _context_rank(), fp)
     return table.select("code_visite", "patient_ipp", "entreele", "sortie", "diagcodes", "actes", "indexed_at",
