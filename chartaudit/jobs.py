@@ -148,10 +148,10 @@ def hit_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nested_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reports in which one sentence matches a rule keyword (search
-    defaults; tag conditions are parameters of the plan)."""
+    """Documents of every source in which one sentence matches a rule keyword
+    (tag conditions are parameters of the plan)."""
     t = ClinicalTables(spark, data_dir)
-    return Q.nested_match(t.documents(), t.rules())
+    return Q.nested_match(t.documents(), t.rules(), sources=None)
 
 
 def top_sentences_per_doc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -576,7 +576,7 @@ def diagnosis_code_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes the reports of 2024 stays suggest but the stays lack."""
     from chartaudit.plans.prediction import diagnosis_code_prediction as run
 
-    return run(_docs(spark, data_dir), PREDICTION_CUTOFF, 5)
+    return run(_docs(spark, data_dir), PREDICTION_CUTOFF)
 
 
 # ------------------------------------------------ reference SQL (DuckDB)

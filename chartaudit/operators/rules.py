@@ -51,7 +51,8 @@ def _classify(items: DataFrame) -> DataFrame:
                           .when(k == "fuzzy", F.regexp_replace("_body", r"~\d+$", ""))
                           .otherwise(F.col("_body")))
            .withColumn("distance", F.when(k == "proximity", number)
-                       .when(k == "fuzzy", F.least(number, F.lit(MAX_FUZZY_EDITS))))
+                       .when(k == "fuzzy", F.when(number <= MAX_FUZZY_EDITS, number).otherwise(F.raise_error(F.concat(
+                           F.lit(f"at most {MAX_FUZZY_EDITS} edits are supported in a fuzzy term: "), F.col("text"))).cast("int"))))
            .withColumn("_words", tokens("_inner")))
     # Prefix and fuzzy clauses carry one term: the token next to the operator.
     single = F.when(F.size("_words") > 0, F.array(F.element_at("_words", -1))) \

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartaudit.functions.text import tokens
+from chartaudit.operators.joins import null_safe_join
 
 #: Prime modulus of the universal hash family (2^31 - 1).
 PRIME = 2_147_483_647
@@ -73,7 +74,7 @@ def near_duplicates(docs: DataFrame, key: Sequence[str] = ("id", "ipp"), text: s
         *[f"{k}_a" for k in key], *[f"{k}_b" for k in key]).distinct()
     sa = sets.select(*[F.col(k).alias(f"{k}_a") for k in key], F.col("shingles").alias("_sa"))
     sb = sets.select(*[F.col(k).alias(f"{k}_b") for k in key], F.col("shingles").alias("_sb"))
-    scored = (candidates.join(sa, [f"{k}_a" for k in key]).join(sb, [f"{k}_b" for k in key])
+    scored = (null_safe_join(null_safe_join(candidates, sa, [f"{k}_a" for k in key]), sb, [f"{k}_b" for k in key])
               .withColumn("similarity", F.size(F.array_intersect("_sa", "_sb"))
                           / F.size(F.array_union("_sa", "_sb"))))
     return scored.where(F.col("similarity") >= threshold).select(

@@ -176,8 +176,7 @@ def near_duplicate_reports(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     """Pairs of distinct current reports and tumour records whose texts are
     nearly the same (Jaccard index of 5-token shingles)."""
     from chartaudit.operators.similarity import near_duplicates
-    from chartaudit.session import spread
 
     reports = drop_copies(version(docs).where(F.col("source").isin("CR", "Fiche tumeur") & F.col("texte").isNotNull())
                           .select("context", "id", "ipp", "indexed_at", "texte"))
-    return near_duplicates(spread(reports), ("id", "ipp"), "texte", threshold)
+    return near_duplicates(reports, ("id", "ipp"), "texte", threshold)

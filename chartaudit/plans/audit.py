@@ -29,7 +29,7 @@ from chartaudit.operators.intervals import LOOKBACK_DAYS, LOOKBACK_TYPE, place_i
 from chartaudit.operators.rules import clean_rules
 from chartaudit.operators.stays import period_groups, period_stays
 from chartaudit.plans.search import search_sentences
-from chartaudit.session import BROADCAST_MAX_ROWS, broadcast_if_small, checkpoint_root, materialize
+from chartaudit.session import broadcast_if_small, checkpoint_root, materialize
 
 #: Context tags an audit may require a sentence to be free of.
 AUDIT_TAGS = ("SANS_NEGATION", "SANS_HYPOTHESE", "SANS_ATCD")
@@ -74,7 +74,6 @@ class Audit:
         self.lookback_type = lookback_type
         self.lookback_days = lookback_days
         self._stays = None
-        self._stay_count = None
 
     # -- stays ---------------------------------------------------------------
     def stays(self) -> DataFrame:
@@ -83,14 +82,12 @@ class Audit:
         if self._stays is None:
             checkpoint_root(self.docs.sparkSession)
             self._stays = materialize(period_stays(self.docs, self.periods), "eligible-stays")
-            self._stay_count = self._stays.count()
         return self._stays
 
     def _small(self, df: DataFrame) -> DataFrame:
-        """Broadcast a table derived from the stays when the stay count
-        (known after materialisation) is under the limit."""
+        """Broadcast a table derived from the stored stays if it is small."""
         self.stays()
-        return F.broadcast(df) if self._stay_count <= BROADCAST_MAX_ROWS else df
+        return broadcast_if_small(df)
 
     def groups(self) -> DataFrame:
         """Billing groups of each period; typed nulls without a source."""

@@ -9,8 +9,7 @@ c the model keeps the smoothed share of stays with t that carry c,
 
 Scoring: each later stay gets, for every code it does not carry, the
 largest share among its tokens (the strongest single piece of evidence;
-ties go to the larger summed log-lift), and the best ``top_k`` codes are
-reported with the token behind them. Everything is joins and aggregations; no model leaves Spark.
+ties go to the larger summed log-lift), with the token behind it. Everything is joins and aggregations; no model leaves Spark.
 """
 
 from __future__ import annotations
@@ -25,7 +24,6 @@ from chartaudit.operators.documents import drop_copies
 from chartaudit.operators.intervals import place_in_stays
 from chartaudit.operators.sentences import explode_sentences, free_of_tags
 from chartaudit.operators.stays import dated_stays, flatten_stays, stay_documents
-from chartaudit.session import spread
 from chartaudit.sources.tables import version
 
 
@@ -37,11 +35,11 @@ def stay_evidence(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     stays = stays.select("patient_ipp", "code_visite", "entreele", "sortie", "codes")
     reports = drop_copies(current.where(F.col("source") == "CR")
                           .select("context", "id", "ipp", "indexed_at", "dateDebut", "type", "sousType", "phrases"))
-    sentences = free_of_tags(explode_sentences(spread(reports), fields=("id", "ipp", "dateDebut")), ["SANS_NEGATION"])
+    sentences = free_of_tags(explode_sentences(reports, fields=("id", "ipp", "dateDebut")), ["SANS_NEGATION"])
     words = (sentences.where(F.col("sentence").isNotNull())
              .select("id", "ipp", "type", day_as_written("dateDebut").alias("day"),
                      F.explode(F.array_distinct(tokens("sentence"))).alias("token"))
-             .where(F.length("token") >= 4).distinct())
+             .distinct())
     placed = place_in_stays(stays.select("patient_ipp", "code_visite", "entreele", "sortie"), words)
     return stays, placed.select("code_visite", "token").distinct()
 
@@ -59,8 +57,8 @@ def train(stays: DataFrame, stay_tokens: DataFrame, alpha: float = 5.0, min_supp
     return model.where(F.col("share") > F.col("p_c")).select("token", "code", "share", "n_tc", "p_c")
 
 
-def score(model: DataFrame, stays: DataFrame, stay_tokens: DataFrame, top_k: int = 5) -> DataFrame:
-    """Best ``top_k`` missing codes per stay by their strongest token share."""
+def score(model: DataFrame, stays: DataFrame, stay_tokens: DataFrame, top_k: int | None = None) -> DataFrame:
+    """Missing codes per stay, or only the best ``top_k``, by their strongest token share."""
     evidence = stay_tokens.join(model, "token")
     combined = evidence.groupBy("code_visite", "code").agg(
         F.max("share").alias("score"), F.sum(F.log(F.col("share") / F.col("p_c"))).alias("_lift"),
@@ -69,11 +67,12 @@ def score(model: DataFrame, stays: DataFrame, stay_tokens: DataFrame, top_k: int
         ~F.array_contains("codes", F.col("code")))
     ranked = missing.withColumn("rank", F.row_number().over(
         Window.partitionBy("code_visite").orderBy(F.desc("score"), F.desc("_lift"), "code")))
-    return ranked.where(F.col("rank") <= top_k).select(
+    best = ranked if top_k is None else ranked.where(F.col("rank") <= top_k)
+    return best.select(
         "code_visite", "patient_ipp", "code", "score", F.col("rank").cast("int"), "best_token")
 
 
-def diagnosis_code_prediction(docs: DataFrame, cutoff: str, top_k: int = 5) -> DataFrame:
+def diagnosis_code_prediction(docs: DataFrame, cutoff: str, top_k: int | None = None) -> DataFrame:
     """Train on stays discharged before ``cutoff``; suggest missing codes
     for stays discharged on or after it."""
     stays, stay_tokens = stay_evidence(docs)

@@ -5,10 +5,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartaudit.operators.documents import drop_copies
+from chartaudit.operators.joins import null_safe_join
 from chartaudit.operators.textdiff import change_measures
 from chartaudit.sources.files import csv_lines, decode_text
 
@@ -64,7 +65,7 @@ def text_diff(docs: DataFrame, new: str = "current", old: str = "2024_06",
         return (docs.where((F.col("context") == ctx) & F.col("texte").isNotNull())
                 .select("id", "ipp", F.col("texte").alias(name)).distinct())
 
-    pairs = side(old, "_old").join(side(new, "_new"), ["id", "ipp"]).where(F.col("_old") != F.col("_new"))
+    pairs = null_safe_join(side(old, "_old"), side(new, "_new"), ["id", "ipp"]).where(F.col("_old") != F.col("_new"))
     m = change_measures("_old", "_new")
     return pairs.select("id", "ipp", m["deleted"].alias("deleted"), m["inserted"].alias("inserted"),
                         m["changed_pct"].alias("changed_pct")).withColumn(
@@ -97,12 +98,12 @@ def schema_diff(files: DataFrame) -> DataFrame:
 def _csv_compare(files: DataFrame) -> DataFrame:
     csv = _relative(files.where(F.col("path").endswith(".csv")))
     lines = csv_lines(csv.select("path", "content")).join(csv.select("path", "rel", "side"), "path")
-    lines = lines.withColumn("_row", F.col("line") - 1)
+    lines = lines.withColumn("_row", F.row_number().over(Window.partitionBy("path").orderBy("line")))  # blank lines don't count
     exp = lines.where(F.col("side") == "expected").select("rel", "_row", F.col("header").alias("_eh"),
                                                           F.col("values").alias("_ev"))
     out = lines.where(F.col("side") == "output").select("rel", "_row", F.col("header").alias("_oh"),
                                                         F.col("values").alias("_ov"))
-    headers = (csv.select("rel", "side", F.split(F.split(decode_text("content"), "\n")[0], ";", -1).alias("h"))
+    headers = (csv.select("rel", "side", F.split(F.split(F.regexp_replace(decode_text("content"), "\r\n", "\n"), "\n")[0], ";", -1).alias("h"))
                .groupBy("rel").agg(F.max(F.when(F.col("side") == "expected", F.col("h"))).alias("eh"),
                                    F.max(F.when(F.col("side") == "output", F.col("h"))).alias("oh")))
     shared = headers.select("rel", F.array_intersect("eh", "oh").alias("shared"),

@@ -9,8 +9,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Largest row count a side may have to be broadcast explicitly.
-BROADCAST_MAX_ROWS = 2_000_000
+#: Most bytes, written as JSON, that a side may have to be broadcast explicitly.
+BROADCAST_MAX_BYTES = 64 << 20
 
 
 def build_session(app_name: str = "chartaudit", master: str | None = None,
@@ -61,13 +61,14 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{root}/chartaudit-output/{job}/{uuid.uuid4().hex}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it.
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only after measuring it.
 
     Use for control tables (rules, parsed clauses) whose size is not bounded
-    by construction; above ``max_rows`` the planner keeps a shuffle join.
+    by construction; above ``max_bytes`` the planner keeps a shuffle join.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:

@@ -130,7 +130,7 @@ KEYWORDS = [
 
 
 def test_clause_expansion_examples(spark):
-    kw = spark.createDataFrame([(k,) for k in ["a | b c", "+x -y", '"p q"~3', "abc*", "abc~5", "l'ané*"]],
+    kw = spark.createDataFrame([(k,) for k in ["a | b c", "+x -y", '"p q"~3', "abc*", "abc~2", "l'ané*"]],
                                "keyword string")
     rows = {(r["keyword"], r["branch"], r["clause"]): (r["negated"], r["kind"], r["terms"], r["distance"])
             for r in rule_clauses(kw).collect()}
@@ -141,7 +141,7 @@ def test_clause_expansion_examples(spark):
     assert rows[("+x -y", 0, 1)] == (True, "term", ["y"], None)
     assert rows[('"p q"~3', 0, 0)] == (False, "proximity", ["p", "q"], 3)
     assert rows[("abc*", 0, 0)] == (False, "prefix", ["abc"], None)
-    assert rows[("abc~5", 0, 0)] == (False, "fuzzy", ["abc"], 2)
+    assert rows[("abc~2", 0, 0)] == (False, "fuzzy", ["abc"], 2)
     assert rows[("l'ané*", 0, 0)] == (False, "prefix", ["ane"], None)
 
 
@@ -151,6 +151,12 @@ def test_parentheses_fail(spark):
         rule_clauses(kw).collect()
 
 
+def test_fuzzy_terms_beyond_the_limit_fail(spark):
+    kw = spark.createDataFrame([("abc~5",)], "keyword string")
+    with pytest.raises(Exception, match="at most 2 edits"):
+        rule_clauses(kw).collect()
+
+
 def test_osa_distance_matches_reference():
     rng = random.Random(3)
     for _ in range(500):
