@@ -112,14 +112,16 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int = MA
     rows_o, cols_o = other_text[place[other] >= 0], place[other][place[other] >= 0]
     w, intercept, speed = np.zeros(len(telling)), 0.0, np.zeros(len(telling) + 1)
     share = np.where(y > 0, 0.5 / y.sum(), 0.5 / (1 - y).sum())
-    for _ in range(400):
+    # A swap changes up to two words with their heads, which bounds how steep the penalty is.
+    step = 2.0 / (1 + 4 * (1 + len(_HEADS)) * penalty * has_other.any())
+    for _ in range(800):
         score = intercept + np.bincount(rows_x, w[cols_x], len(y))
         wrong = (_sigmoid(score) - y) * share
         change = np.where(has_other, score - intercept - np.bincount(rows_o, w[cols_o], len(y)), 0)
         change *= 2 * penalty / max(1, has_other.sum())
         slope = (np.bincount(cols_x, (wrong + change)[rows_x], len(w))
                  - np.bincount(cols_o, change[rows_o], len(w)) + 1e-4 * w)
-        speed = 0.9 * speed - 2.0 * np.append(slope, wrong.sum())
+        speed = 0.9 * speed - step * np.append(slope, wrong.sum())
         w, intercept = w + speed[:-1], intercept + speed[-1]
     score = np.bincount(rows_x, w[cols_x], len(y))
     weights[telling] = w
