@@ -228,7 +228,9 @@ def groups(docs: DataFrame) -> DataFrame:
     sets = materialize(named.groupBy("key_1", "key_2").agg(
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("tokens", True).alias("tokens"),
         F.first("prefix", True).alias("prefix"), F.max("need").alias("need")), "distinct-sets")
-    entries = materialize(sets.select("node", "need", F.explode("prefix").alias("token")), "prefixes")
+    entries = materialize(sets.select(
+        "node", "need", "n_shingles", F.size("tokens").alias("shared"),
+        (F.size("tokens") - F.size("prefix")).alias("rest"), F.explode("prefix").alias("token")), "prefixes")
 
     # Each document with the first of its prefixes that it shares the most with.
     heads = entries.groupBy("token").agg(F.min("node").alias("head"), F.count("*").alias("n")).where("n > 1")
@@ -241,9 +243,15 @@ def groups(docs: DataFrame) -> DataFrame:
     entries = entries.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = entries.groupBy("token").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y").select("token")
     open_entries = materialize(entries.join(mixed, "token", "left_semi"), "open-prefixes")
-    side = lambda name: open_entries.select("token", F.col("node").alias(name), F.col("need").alias(f"need_{name}"), F.col("root").alias(f"root_{name}"))
-    pairs = (side("a").join(side("b"), "token").where("root_a < root_b").groupBy("a", "b")
-             .agg(F.count("*").alias("n"), F.first(F.least("need_a", "need_b")).alias("need")).where("n >= need").select("a", "b"))
+    side = lambda name: open_entries.select("token", F.col("node").alias(name), *(
+        F.col(c).alias(f"{c}_{name}") for c in ("need", "root", "n_shingles", "shared", "rest")))
+    # To be similar, two sets must have this many sequences in common. Those
+    # that do not meet in the prefixes lie behind the prefix that ends first.
+    common = f"ceil({PERCENT} * (n_shingles_a + n_shingles_b) / {100 + PERCENT})"
+    pairs = (side("a").join(side("b"), "token").where(f"root_a < root_b and least(shared_a, shared_b) >= {common}")
+             .groupBy("a", "b").agg(F.count("*").alias("n"), F.first(F.greatest(
+                 F.least("need_a", "need_b"), F.expr(f"{common} - greatest(rest_a, rest_b)"))).alias("need"))
+             .where("n >= need").select("a", "b"))
     links = first.union(_similar(pairs, sets))
     # Rows that repeat a doc_id join what their texts are linked with.
     same = named.join(sets.select("key_1", "key_2", "node"), ["key_1", "key_2"]).select("doc_id", "node")
