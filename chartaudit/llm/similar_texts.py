@@ -13,7 +13,10 @@ when it shares as many as the shorter of its two prefixes asks for.
 2. Documents with equal sets are one from here on.
 3. Each document is compared with the first one in its prefixes; that finds
    large groups of near copies without forming their pairs.
-4. What still meets in a prefix but is not connected yet is compared, too."""
+4. What still meets in a prefix but is not connected yet is compared, too. Each
+   set has a short bitmap in which every sequence flips a bit. Two sets differ in
+   at least as many sequences as their bitmaps do in bits, which rules out most
+   pairs of a large group of looser copies while they meet."""
 
 from __future__ import annotations
 
@@ -37,6 +40,8 @@ PERCENT = 80
 SLICE_BYTES = 1 << 24
 #: How far prefixes may grow beyond the shortest, and the cost of comparing a pair against reading one entry.
 MOST_EXTRA, COMPARISON = 8, 40
+#: 64-bit words in the bitmap of a set.
+BITMAP = 8
 
 
 def sequences(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -173,6 +178,13 @@ def _prefix(n: int, often: np.ndarray) -> tuple[int, int]:
     return best[1:] if best else (0, 1)
 
 
+def bitmap(values: np.ndarray) -> np.ndarray:
+    """Which of the bitmap's places an odd number of ``values`` falls on."""
+    places = mix(values.astype(np.uint64)) % np.uint64(64 * BITMAP)
+    odd = np.bincount(places.astype(np.int64), minlength=64 * BITMAP) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _assemble(table: pa.Table) -> pa.Table:
     """The documents of a slice, with their shared sequences if they have
     enough of them to be similar to another document."""
@@ -183,6 +195,7 @@ def _assemble(table: pa.Table) -> pa.Table:
     tokens: list = [None] * len(ids)
     prefixes: list = [None] * len(ids)
     needs = np.zeros(len(ids), np.int32)
+    bitmaps = np.zeros((len(ids), BITMAP), np.int64)
     if rows:
         low, owner, often = np.hstack(rows)
         values = np.repeat(rest["bucket"].to_numpy(), [r.shape[1] for r in rows]) << 32 | low.astype(np.int64)
@@ -193,11 +206,12 @@ def _assemble(table: pa.Table) -> pa.Table:
         for k in np.flatnonzero(enough).tolist():
             own = values[cuts[k]:cuts[k + 1]]
             size, needs[k] = _prefix(int(sizes[k]), often[cuts[k]:cuts[k + 1]])
-            tokens[k], prefixes[k] = own, own[:size]
+            tokens[k], prefixes[k], bitmaps[k] = own, own[:size], bitmap(own)
     longs = pa.list_(pa.int64())
     return pa.table([pa.array(ids, mask=missing.astype(bool)), pa.array(sizes), pa.array(keys[0]), pa.array(keys[1]),
-                     pa.array(tokens, longs), pa.array(prefixes, longs), pa.array(needs)],
-                    ["doc_id", "n_shingles", "key_1", "key_2", "tokens", "prefix", "need"])
+                     pa.array(tokens, longs), pa.array(prefixes, longs), pa.array(needs),
+                     pa.array([None if t is None else b for t, b in zip(tokens, bitmaps)], longs)],
+                    ["doc_id", "n_shingles", "key_1", "key_2", "tokens", "prefix", "need", "bitmap"])
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -222,12 +236,12 @@ def groups(docs: DataFrame) -> DataFrame:
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
         .mapInArrow(lambda batches: packed_slices(batches, buckets), PACKED)
         .groupBy("bucket").applyInArrow(count_shared, PACKED)
-        .groupBy("slice").applyInArrow(_assemble, "doc_id long, n_shingles long, key_1 long, key_2 long, tokens array<long>, prefix array<long>, need int"),
+        .groupBy("slice").applyInArrow(_assemble, "doc_id long, n_shingles long, key_1 long, key_2 long, tokens array<long>, prefix array<long>, need int, bitmap array<long>"),
         "text-sets")
     named = rows.where("doc_id is not null and n_shingles > 0")
     sets = materialize(named.groupBy("key_1", "key_2").agg(
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("tokens", True).alias("tokens"),
-        F.first("prefix", True).alias("prefix"), F.max("need").alias("need")), "distinct-sets")
+        F.first("prefix", True).alias("prefix"), F.max("need").alias("need"), F.first("bitmap", True).alias("bitmap")), "distinct-sets")
     entries = materialize(sets.select(
         "node", "need", "n_shingles", F.size("tokens").alias("shared"),
         (F.size("tokens") - F.size("prefix")).alias("rest"), F.explode("prefix").alias("token")), "prefixes")
@@ -242,13 +256,17 @@ def groups(docs: DataFrame) -> DataFrame:
     # What meets in a prefix across the groups found so far.
     entries = entries.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = entries.groupBy("token").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y").select("token")
-    open_entries = materialize(entries.join(mixed, "token", "left_semi"), "open-prefixes")
+    words = [f"bits_{k}" for k in range(BITMAP)]
+    bits = sets.where("bitmap is not null").select("node", *(F.col("bitmap")[k].alias(w) for k, w in enumerate(words)))
+    open_entries = materialize(entries.join(mixed, "token", "left_semi").join(bits, "node"), "open-prefixes")
     side = lambda name: open_entries.select("token", F.col("node").alias(name), *(
-        F.col(c).alias(f"{c}_{name}") for c in ("need", "root", "n_shingles", "shared", "rest")))
+        F.col(c).alias(f"{c}_{name}") for c in ("need", "root", "n_shingles", "shared", "rest", *words)))
     # To be similar, two sets must have this many sequences in common. Those
     # that do not meet in the prefixes lie behind the prefix that ends first.
     common = f"ceil({PERCENT} * (n_shingles_a + n_shingles_b) / {100 + PERCENT})"
-    pairs = (side("a").join(side("b"), "token").where(f"root_a < root_b and least(shared_a, shared_b) >= {common}")
+    differ = " + ".join(f"bit_count({w}_a ^ {w}_b)" for w in words)
+    pairs = (side("a").join(side("b"), "token")
+             .where(f"root_a < root_b and least(shared_a, shared_b) >= {common} and {differ} + 2 * {common} <= shared_a + shared_b")
              .groupBy("a", "b").agg(F.count("*").alias("n"), F.first(F.greatest(
                  F.least("need_a", "need_b"), F.expr(f"{common} - greatest(rest_a, rest_b)"))).alias("need"))
              .where("n >= need").select("a", "b"))

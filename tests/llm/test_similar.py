@@ -45,6 +45,13 @@ def _texts():
         edited[draw.randrange(len(words))] = "CHANGED"
         rows += [(k, " ".join(words)), (k + 1, "  ".join(edited).upper() if k % 8 else " ".join(edited)),
                  (k + 2, " ".join(words[:len(words) // 2]) + " " + shared), (k + 3, " ".join(words) if k % 12 == 0 else word())]
+    # Copies of one text with one to five changed words: some similar to each other, many just not.
+    base = [word() for _ in range(90)]
+    for k in range(1000, 1150):
+        words = base[:]
+        for at in draw.sample(range(90), draw.randint(1, 5)):
+            words[at] = word()
+        rows.append((k, " ".join(words)))
     return rows + [(900, None), (901, ""), (902, " \n "), (903, "x" * 300_000)]
 
 
