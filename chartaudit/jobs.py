@@ -18,7 +18,7 @@ from chartaudit.operators import sentences as S
 from chartaudit.operators import stays as ST
 from chartaudit.plans import audit as A
 from chartaudit.plans import search as Q
-from chartaudit.session import work_dir
+from chartaudit.session import materialize, work_dir
 from chartaudit.sources.tables import CURRENT, ClinicalTables, version
 
 #: Default audit period, required tags and document viewer address.
@@ -174,10 +174,8 @@ def hit_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """All hits and affirmed hits, stacked with their search label."""
     t = ClinicalTables(spark, data_dir)
     docs, rules = t.documents(), t.rules()
-    return Q.hit_union([
-        ("all", Q.search_sentences(docs, rules)),
-        ("affirmed", Q.search_sentences(docs, rules, tag_free_of=["SANS_NEGATION"])),
-    ])
+    hits = materialize(Q.search_sentences(docs, rules), "all-hits")
+    return Q.hit_union([("all", hits), ("affirmed", S.free_of_tags(hits, ["SANS_NEGATION"]))])
 
 
 def approx_patients_per_keyword(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -234,7 +234,8 @@ def compare_rule_sets(docs: DataFrame, billing_groups: DataFrame | None, rules_a
     sets share one search over the union of their keywords."""
     both = rules_a.select("keyword", "codes").unionByName(rules_b.select("keyword", "codes"))
     audit = Audit(docs, billing_groups, both, [(start, end)], tags)
-    pairs = audit.pairs().select("code_visite", "diagcodes", "id", "sentence", "keyword")
+    # Both sides read the pairs; stored, the search behind them runs once.
+    pairs = materialize(audit.pairs().select("code_visite", "diagcodes", "id", "sentence", "keyword"), "rule-set-pairs")
     key = ["code_visite", "id", "sentence", "keyword", "codes"]
 
     def side(rules: DataFrame, label: str) -> DataFrame:
