@@ -19,6 +19,8 @@ from chartaudit.session import materialize
 WEIGHTS = (5, 2, 1)
 #: Times that a source may be repeated.
 MOST_TIMES = 3
+#: Words in a block.
+BLOCK_WORDS = 1024
 #: Pieces that each source is cut into to add up word counts side by side.
 RUNS = 1024
 
@@ -67,13 +69,19 @@ def _slots(sources: DataFrame, block_words: int, shards: int, seed: int) -> Data
         F.pmod(F.xxhash64("source_no", "slot", F.lit(seed)), F.lit(shards)).cast("int").alias("shard"))
 
 
-def _placed(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _count_words() -> Column:
+    return F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
+
+
+def _placed(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``docs`` with its size in words and the place of its first word in its
-    source; and the sources with their targets."""
+    source; the same without texts, from a stored table of sizes; and the
+    sources with their targets."""
     docs = docs.drop("size", "source_no", "source_size", "target", "run", "before", "first_word")
-    sized = docs.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long"))
+    sized = docs.withColumn("size", _count_words())
+    sizes = materialize(sized.select("doc_id", "source", "size"), "mixing-documents")
     run = F.pmod(F.xxhash64("doc_id", "size"), F.lit(RUNS)).alias("run")
-    sums = materialize(sized.groupBy("source", run).agg(F.sum("size").alias("size")), "mixing-sizes")
+    sums = materialize(sizes.groupBy("source", run).agg(F.sum("size").alias("size")), "mixing-sizes")
     sources = materialize(source_targets(sums), "mixing-sources")
     before = F.sum("size").over(Window.partitionBy("source").orderBy("run")) - F.col("size")
     runs = sums.select("source", "run", before.alias("before")).join(
@@ -81,56 +89,57 @@ def _placed(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     names = sources.select(F.col("source").alias("name"), "source_no")
     within = F.sum("size").over(Window.partitionBy("source", "run").orderBy("doc_id", "size")
                                 .rowsBetween(Window.unboundedPreceding, -1))
-    numbered = sized.withColumn("run", run).withColumn("within", F.coalesce(within, F.lit(0))).join(
-        names, F.col("source").eqNullSafe(F.col("name"))).drop("name")
-    return (numbered.join(runs, ["source_no", "run"])
-            .withColumn("first_word", F.col("before") + F.col("within")).drop("run", "before", "within"), sources)
 
+    def place(rows: DataFrame) -> DataFrame:
+        numbered = rows.withColumn("run", run).withColumn("within", F.coalesce(within, F.lit(0))).join(
+            names, F.col("source").eqNullSafe(F.col("name"))).drop("name")
+        return (numbered.join(runs, ["source_no", "run"])
+                .withColumn("first_word", F.col("before") + F.col("within")).drop("run", "before", "within"))
 
-def _block_range(block_words: int) -> Column:
-    return F.expr(f"sequence(first_word div {block_words}, (first_word + size - 1) div {block_words})")
+    return place(sized), place(sizes), sources
 
 
-def words_taken(docs: DataFrame, block_words: int = 64, shards: int = 16, seed: int = 1) -> DataFrame:
-    """How many words of each document the mixture takes, repeats counted.
-
-    Returns doc_id, size, source_size, target and taken. The same table gives
-    the same mixture. A null or blank text has no words, and none are taken."""
-    placed, sources = _placed(docs.select("doc_id", "text", "source"))
-    placed = placed.drop("text")
-    placed = materialize(placed, "mixing-documents")
-    times = _slots(sources, block_words, shards, seed).groupBy("source_no", "block").agg(F.count("*").alias("times"))
-    inside = (F.least(F.col("first_word") + F.col("size"), (F.col("block") + 1) * block_words)
-              - F.greatest("first_word", F.col("block") * block_words))
-    keys = ["source_no", "first_word", "doc_id", "size", "source_size", "target"]
-    taken = (placed.where("size > 0").select(*keys, F.explode(_block_range(block_words)).alias("block"))
-             .join(times, ["source_no", "block"], "left")
-             .groupBy(*keys).agg(F.sum(inside * F.coalesce("times", F.lit(0))).alias("taken")))
-    columns = ["doc_id", "size", "source_size", "target", "taken"]
-    return taken.select(columns).union(placed.where("size = 0").withColumn("taken", F.lit(0).cast("long")).select(columns))
-
-
-def mixture(docs: DataFrame, block_words: int = 1024, shards: int = 16, seed: int = 1) -> DataFrame:
-    """The mixed texts: one row for each piece of a document that a slot takes,
-    with the columns of ``docs`` and the output ``shard``.
-
-    A document that lies in one block stays whole; a longer one is cut between
-    words. ``n_chars``, if there is one, is counted anew. Documents without
-    words are not part of a mixture."""
-    columns = [c for c in docs.columns if c != "shard"]
-    placed, sources = _placed(docs.select(columns))
+def _mixed(placed: DataFrame, sources: DataFrame, columns: list[str], block_words: int, shards: int, seed: int) -> DataFrame:
+    """The pieces of texts that slots take, with ``columns`` and the ``shard``."""
     words = F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{_WORD}(?:[\x20\x09-\x0D]+$)?"), F.lit(0))
     cut = F.expr(f"""transform(sequence(first_word div {block_words}, (first_word + size - 1) div {block_words}), b ->
         struct(b as block, array_join(slice(words, cast(greatest(b * {block_words} - first_word, 0) + 1 as int),
             cast(least(first_word + size, (b + 1) * {block_words}) - greatest(first_word, b * {block_words}) as int)), '') as text))""")
     whole = F.expr(f"first_word div {block_words} = (first_word + size - 1) div {block_words}")
-    others = [c for c in columns if c != "text"]
+    others = list(dict.fromkeys(c for c in [*columns, "source_no"] if c != "text"))
     pieces = (placed.where("size > 0").withColumn("words", F.when(~whole, words))
               .withColumn("pieces", F.when(whole, F.array(F.struct(
                   F.expr(f"first_word div {block_words}").alias("block"), "text"))).otherwise(cut))
-              .select(*others, "source_no", F.explode("pieces").alias("piece"))
-              .select(*others, "source_no", "piece.block", "piece.text"))
-    mixed = pieces.join(_slots(sources, block_words, shards, seed), ["source_no", "block"])
+              .select(*others, F.explode("pieces").alias("piece"))
+              .select(*others, "piece.block", "piece.text"))
+    return pieces.join(_slots(sources, block_words, shards, seed), ["source_no", "block"]).select(*columns, "shard")
+
+
+def mixture(docs: DataFrame, block_words: int = BLOCK_WORDS, shards: int = 16, seed: int = 1) -> DataFrame:
+    """The mixed texts: one row for each piece of a document that a slot takes,
+    with the columns of ``docs`` and the output ``shard``.
+
+    A document that lies in one block stays whole; a longer one is cut between
+    words. ``n_chars``, if there is one, is counted anew. Documents without
+    words are not part of a mixture."""
+    columns = [c for c in docs.columns if c != "shard"]
+    placed, _, sources = _placed(docs.select(columns))
+    mixed = _mixed(placed, sources, columns, block_words, shards, seed)
     if "n_chars" in columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast("long"))
-    return mixed.select(*columns, "shard")
+    return mixed
+
+
+def words_taken(docs: DataFrame, block_words: int = BLOCK_WORDS, shards: int = 16, seed: int = 1) -> DataFrame:
+    """How many words of each document are in the texts of ``mixture``, repeats
+    counted.
+
+    Returns doc_id, size, source_size, target and taken. The same table gives
+    the same mixture. A null or blank text has no words, and none are taken."""
+    placed, sizes, sources = _placed(docs.select("doc_id", "text", "source"))
+    # Of the documents with words, no two of a source begin at the same word.
+    place = ["source_no", "first_word", "size"]
+    taken = (_mixed(placed, sources, [*place, "text"], block_words, shards, seed)
+             .groupBy(place).agg(F.sum(_count_words()).alias("taken")))
+    return sizes.join(taken, place, "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))

@@ -58,5 +58,5 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Words of every document that a mixture by source weights takes."""
+    """Words of every document in the mixture by source weights, counted in its texts."""
     return mixing.words_taken(_read(spark, folder, "documents"))

@@ -86,10 +86,10 @@ def test_fingerprints_follow_edits(spark):
 def test_mixture_reaches_its_targets(spark):
     rows = [(k, "w " * (k % 90), None if k % 11 == 0 else f"s{k % 4}") for k in range(900)] + [(None, None, "s0"), (None, "a b", "s1"), (7, "a", "s1")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("shard", F.lit("mine"))
-    found = mixing.words_taken(docs).join(docs, "doc_id").count()
-    taken = mixing.words_taken(docs)
+    found = mixing.words_taken(docs, block_words=64).join(docs, "doc_id").count()
+    taken = mixing.words_taken(docs, block_words=64)
     assert taken.count() == len(rows) and found >= len(rows) - 2
-    assert taken.where("taken > 3 * size").count() == 0 and taken.exceptAll(mixing.words_taken(docs)).count() == 0
+    assert taken.where("taken > 3 * size").count() == 0 and taken.exceptAll(mixing.words_taken(docs, block_words=64)).count() == 0
     per = taken.groupBy("source_size", "target").agg(F.sum("taken").alias("taken"), F.sum("size").alias("size")).collect()
     total = sum(r["size"] for r in per)
     assert len(per) == 5 and abs(sum(r["target"] for r in per) - total) < 1e-6
@@ -99,6 +99,16 @@ def test_mixture_reaches_its_targets(spark):
     assert abs(words - total) <= 32 * 5 and mixing.words_taken(docs.limit(0)).count() == 0
 
 
+def test_words_taken_are_those_of_the_mixed_texts(spark):
+    rows = [(k, " ".join(f"w{j}" for j in range(k * 37 % 2500)), f"s{k % 3}") for k in range(90)] + [(900, None, "s0"), (901, " ", "s1")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    expected = dict.fromkeys((k for k, *_ in rows), 0)
+    for row in mixing.mixture(docs).collect():
+        expected[row["doc_id"]] += len(row["text"].split())
+    assert {r["doc_id"]: r["taken"] for r in mixing.words_taken(docs).collect()} == expected
+    assert 0 < sum(n == 0 for n in expected.values()) < len(rows)
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
