@@ -1,7 +1,7 @@
 """Secrets in texts: keys, tokens and passwords.
 
-Character runs that could be a secret are taken from every text, and a random
-forest tells the real ones from look-alikes such as phone numbers, checksums
+Character runs that could be a secret, and all values assigned to words like
+"password", are taken from every text, and a random forest tells the real ones from look-alikes such as phone numbers, checksums
 and identifiers. It looks at length, character transitions, how much of the run
 is made of common words, the path of the text and the neighbouring words.
 
@@ -22,12 +22,26 @@ from chartaudit.session import materialize
 MAX_LABELLED = 50_000
 #: A finding is a secret from this probability on.
 THRESHOLD = 0.5
+#: A secret of this length is replaced wherever its text repeats it; a shorter one, which may be part of a word, only where it was found.
+LONG = 8
 
 #: Prefixes that issuers give their keys.
 ISSUED = r"(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{20,}|xox[abprs]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{16,}|AIza[A-Za-z0-9_-]{30,}"
-#: A candidate: an issued key, or eight or more key characters with a digit.
-CANDIDATE = rf"\b(?:{ISSUED}|(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{{8,}}={{0,2}})"
-CREDENTIAL_WORDS = r"(?i)(password|passwd|pwd|secret|token|api.?key|access.?key|credential|auth|bearer)"
+CREDENTIAL_WORDS = r"(?i:password|passwd|pwd|secret|token|api.?key|access.?key|credential|auth|bearer)"
+#: What stands between a credential word and the value assigned to it.
+_ASSIGNS = r"[\w-]{0,16}[\"'`]?\s{0,4}[:=]\s{0,4}"
+
+
+def _assigned(quote: str, value: str) -> str:
+    """``value`` after a credential word; short looks back come first, as most places fail them."""
+    return rf"(?<=[:=\s\"'`])(?<=[:=]\s{{0,4}}{quote})(?<={CREDENTIAL_WORDS}{_ASSIGNS}{quote}){value}"
+
+
+#: A candidate: an issued key; a whole value assigned to a credential word, up to its closing quote or white space;
+#: or eight or more key characters with a digit.
+CANDIDATE = "|".join([
+    rf"\b(?:{ISSUED})", *(_assigned(q, rf"[^{q}\r\n]+(?={q})") for q in "\"'`"), _assigned("[\"'`]?", r"[^\s\"'`]\S*"),
+    r"\b(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{8,}={0,2}"])
 HARMLESS_WORDS = r"(?i)(sha\d*|md5|checksum|commit|digest|uuid|guid|isbn|version|phone|tel|order|invoice|card)"
 COMMON_WORDS = r"(?i)(example|sample|test|user|name|mail|data|file|page|image|http|www|com|org|html|the|and|ing|tion)"
 TEST_PATH = r"(?i)(test|example|sample|mock|fixture|docs?\b)"
@@ -46,9 +60,9 @@ def _candidates(docs: DataFrame) -> DataFrame:
     starts = F.expr("""slice(aggregate(sequence(0, size(values) - 1), array(0), (ends, k) ->
         array_append(ends, element_at(ends, -1) + length(gaps[k]) + length(values[k]))), 1, size(values))""")
     return texts.withColumn("ends", starts).select(
-        "doc_id", "source", "text_key", F.posexplode("values").alias("k", "value"), "gaps", "ends").select(
+        "doc_id", "source", "text_key", F.posexplode("values").alias("k", "value"), "values", "gaps", "ends").select(
         "doc_id", "source", "text_key", (F.expr("ends[k] + length(gaps[k])")).alias("start"), "value",
-        F.expr("right(gaps[k], 24)").alias("before"), F.expr("left(gaps[k + 1], 8)").alias("after"))
+        F.expr("right(coalesce(get(values, k - 1), '') || gaps[k], 24)").alias("before"), F.expr("left(gaps[k + 1], 8)").alias("after"))
 
 
 def _share(pattern: str) -> Column:
@@ -71,10 +85,13 @@ def label_by_rule(findings: DataFrame) -> DataFrame:
     """Findings with a ``label``, for when nobody has reviewed any yet.
 
     1: an issued key, or a mixed value assigned to a word like "password".
-    0: a plain number, or a value that a word like "commit" explains. Others
-    are left out, for the forest to decide."""
-    secret = (F.col("issued") > 0) | ((F.col("credential") > 0) & (F.col("assigned") > 0) & (F.col("transitions") > 0))
-    harmless = (F.col("transitions") == 0) | ((F.col("harmless") > 0) & (F.col("credential") == 0)) | (F.col("words") > 0.4)
+    0: a plain number, a value that a word like "commit" explains, or a short
+    plain word without quotes, as in "password: required". Others are left out,
+    for the forest to decide."""
+    assigned = (F.col("credential") > 0) & (F.col("assigned") > 0)
+    secret = (F.col("issued") > 0) | (assigned & (F.col("transitions") > 0))
+    plain = (F.col("quoted") == 0) & F.col("value").rlike(r"^[A-Za-z]?[a-z]{0,11}[.,;!?]?$")
+    harmless = ((F.col("transitions") == 0) & (~assigned | plain)) | ((F.col("harmless") > 0) & (F.col("credential") == 0)) | (F.col("words") > 0.4)
     return findings.withColumn("label", F.when(secret, 1.0).when(harmless, 0.0)).where("label is not null")
 
 
@@ -116,10 +133,18 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
 def redact(docs: DataFrame, labelled: DataFrame | None = None, mark: str = "[secret]") -> DataFrame:
     """``docs`` with ``mark`` in place of every secret; columns stay the same
     and ``n_chars``, if there is one, is counted anew."""
-    values = _found(docs, labelled).groupBy("text_key").agg(F.collect_set("value").alias("values"))
+    values = _found(docs, labelled).groupBy("text_key").agg(
+        F.array_sort(F.collect_set(F.struct("start", F.length("value").alias("length")))).alias("places"),
+        F.collect_set(F.when(F.length("value") >= LONG, F.col("value"))).alias("values"))
     values = values.withColumn("values", F.expr("array_sort(values, (a, b) -> length(b) - length(a))"))
+    between = lambda done, end: F.substring(F.col("text"), done["at"] + 1, end - done["at"])
+    marked = F.aggregate(
+        "places", F.struct(F.lit("").alias("text"), F.lit(0).alias("at")),
+        lambda done, place: F.struct(F.concat(done["text"], between(done, place["start"]), F.lit(mark)).alias("text"),
+                                     (place["start"] + place["length"]).alias("at")),
+        lambda done: F.concat(done["text"], between(done, F.length("text"))))
     clean = F.when(F.col("values").isNull(), F.col("text")).otherwise(
-        F.aggregate("values", F.col("text"), lambda text, value: F.replace(text, value, F.lit(mark))))
+        F.aggregate("values", marked, lambda text, value: F.replace(text, value, F.lit(mark))))
     rows = docs.alias("d").join(values, F.xxhash64("d.text") == F.col("text_key"), "left").withColumn("clean", clean)
     kept = {"text": F.col("clean"), "n_chars": F.coalesce(F.length("clean").cast("long"), F.col("d.n_chars"))
             if "n_chars" in docs.columns else None}
