@@ -22,6 +22,8 @@ from chartaudit.session import materialize
 MAX_LABELLED = 50_000
 #: A finding is a secret from this probability on.
 THRESHOLD = 0.5
+#: Probability of a finding that the rule leaves undecided when there is no forest to ask: it counts as a secret.
+UNDECIDED = 0.5
 #: A secret of this length is replaced wherever its text repeats it; a shorter one, which may be part of a word, only where it was found.
 LONG = 8
 
@@ -86,13 +88,13 @@ def label_by_rule(findings: DataFrame) -> DataFrame:
 
     1: an issued key, or a mixed value assigned to a word like "password".
     0: a plain number, a value that a word like "commit" explains, or a short
-    plain word without quotes, as in "password: required". Others are left out,
-    for the forest to decide."""
+    plain word without quotes, as in "password: required". Null: others, for the
+    forest to decide."""
     assigned = (F.col("credential") > 0) & (F.col("assigned") > 0)
     secret = (F.col("issued") > 0) | (assigned & (F.col("transitions") > 0))
     plain = (F.col("quoted") == 0) & F.col("value").rlike(r"^[A-Za-z]?[a-z]{0,11}[.,;!?]?$")
     harmless = ((F.col("transitions") == 0) & (~assigned | plain)) | ((F.col("harmless") > 0) & (F.col("credential") == 0)) | (F.col("words") > 0.4)
-    return findings.withColumn("label", F.when(secret, 1.0).when(harmless, 0.0)).where("label is not null")
+    return findings.withColumn("label", F.when(secret, 1.0).when(harmless, 0.0))
 
 
 def fit(labelled: DataFrame, most: int = MAX_LABELLED) -> Model | None:
@@ -110,9 +112,9 @@ def fit(labelled: DataFrame, most: int = MAX_LABELLED) -> Model | None:
 
 def _found(docs: DataFrame, labelled: DataFrame | None) -> DataFrame:
     findings = materialize(_with_features(_candidates(docs)), "secret-candidates")
-    model = fit(label_by_rule(findings) if labelled is None else _with_features(labelled))
+    model = fit(label_by_rule(findings).where("label is not null") if labelled is None else _with_features(labelled))
     if model is None:
-        scored = label_by_rule(findings).withColumn("probability", F.col("label"))
+        scored = label_by_rule(findings).withColumn("probability", F.coalesce("label", F.lit(UNDECIDED)))
     else:
         rows = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(findings)
         scored = model.transform(rows).withColumn("probability", vector_to_array("probability")[1])

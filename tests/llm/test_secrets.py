@@ -21,3 +21,10 @@ def test_passwords_without_digits_with_symbols_and_short_ones(spark):
     assert found == {(k, len(before), len(value)) for k, (before, value, _) in asked.items()}
     clean = {r["doc_id"]: r["text"] for r in secret_scan.redact(docs).where(F.col("doc_id") >= 100).collect()}
     assert clean == {k: f"{before}[secret]{after}" for k, (before, _, after) in asked.items()}
+
+
+def test_undecided_findings_of_a_uniform_table_are_kept(spark):
+    rows = [(1, "use 9fK2mQ7xT4vB1z here", "src"), (2, 'password = "correcthorsebattery"', "src"), (3, "nothing", "src")]
+    for docs in (spark.createDataFrame(rows, SCHEMA), spark.createDataFrame([*rows, (4, "call 5551234567", "src")], SCHEMA)):
+        found = {r["doc_id"]: r["probability"] for r in secret_scan.scan(docs).collect()}
+        assert found == {1: secret_scan.UNDECIDED, 2: secret_scan.UNDECIDED}
