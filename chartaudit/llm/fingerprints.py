@@ -2,7 +2,7 @@
 
 Context-triggered piecewise hashing: a hash of the last seven bytes decides
 where a piece ends, so an edit changes only the pieces it touches. A
-fingerprint has one character per piece, for two block sizes, and two
+fingerprint has one character per piece, for three block sizes, and two
 fingerprints are compared by edit distance where their block sizes meet."""
 
 from __future__ import annotations
@@ -30,8 +30,8 @@ _LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 
 
 def fingerprint(text: bytes) -> str:
-    """``k:pieces:pieces`` for block sizes 2**k and 2**(k+1); an empty text
-    gives ``0::``. Every byte counts, and equal texts have equal fingerprints."""
+    """``k:pieces:pieces:pieces`` for block sizes 2**k, 2**(k+1) and 2**(k+2), so
+    that a text and its half share one; an empty text gives ``0:::``. Every byte counts, and equal texts have equal fingerprints."""
     data = np.frombuffer(bytes(WINDOW - 1) + text, np.uint8).astype(np.uint32) + np.uint32(1)
     rolling = np.zeros(len(text), np.uint32)
     for k in range(WINDOW):
@@ -50,7 +50,7 @@ def fingerprint(text: bytes) -> str:
     while len(found) >= MAX_PIECES and size < 32:
         size += 1
         found = ends(size, found)
-    return f"{size}:{_pieces(text, found)}:{_pieces(text, ends(min(size + 1, 32), found))}"
+    return ":".join([str(size), *(_pieces(text, ends(min(size + k, 32), found)) for k in range(3))])
 
 
 def _pieces(text: bytes, ends: np.ndarray) -> str:
@@ -61,12 +61,14 @@ def _pieces(text: bytes, ends: np.ndarray) -> str:
 
 
 def likeness(a: str, b: str) -> float:
-    """From 0 (nothing in common) to 1, at the block sizes both have."""
+    """From 0 (nothing in common) to 1, at the block sizes both have. The
+    coarsest, with few pieces, counts only if it is the only one."""
     if a == b:
         return 1.0
     (i, *x), (j, *y) = a.split(":"), b.split(":")
     sizes = {int(i) + k: pieces for k, pieces in enumerate(x)}
-    return max((_alike(sizes[int(j) + k], pieces) for k, pieces in enumerate(y) if int(j) + k in sizes), default=0.0)
+    shared = [(sizes[int(j) + k], pieces) for k, pieces in enumerate(y) if int(j) + k in sizes]
+    return max((_alike(*pieces) for pieces in shared[:-1] or shared), default=0.0)
 
 
 def _alike(a: str, b: str) -> float:
