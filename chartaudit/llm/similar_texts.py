@@ -282,7 +282,18 @@ def groups(docs: DataFrame) -> DataFrame:
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
     """``docs`` with only the document of smallest ``doc_id`` of each group, in
-    one row. Rows without an id stay."""
-    first = groups(docs.select("doc_id", "text")).where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.where("doc_id is not null").join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    one row. Rows that repeat a doc_id with another text are documents of their
+    own. Rows without an id stay."""
+    text = F.xxhash64("text")
+    repeated = materialize(docs.where("doc_id is not null").groupBy("doc_id").agg(F.min(text).alias("first_text"), F.max(text).alias("last_text"))
+                           .where("first_text < last_text").select("doc_id", "first_text"), "repeated-ids")
+    # One text keeps the id; the others get numbers above all usual ids.
+    other = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2) + F.lit(1 << 62)
+    numbered = docs.where("doc_id is not null").join(repeated, "doc_id", "left").withColumn(
+        "row_id", F.when(text != F.col("first_text"), other).otherwise(F.col("doc_id").cast("long"))).drop("first_text")
+    renamed = materialize(numbered.where("row_id <> doc_id").select("row_id", F.col("doc_id").alias("own_id")).distinct(), "renamed-rows")
+    rows = groups(numbered.select(F.col("row_id").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row_id")
+    first = rows.join(renamed, "row_id", "left").groupBy("component_id").agg(
+        F.min_by("row_id", F.struct(F.coalesce("own_id", "row_id"), "row_id")).alias("row_id")).select("row_id")
+    kept = numbered.join(first, "row_id", "left_semi").dropDuplicates(["row_id"]).select(docs.columns)
     return kept.union(docs.where("doc_id is null"))

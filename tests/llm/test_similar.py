@@ -68,7 +68,8 @@ def test_similar_texts(spark):
     found = similar_texts.groups(docs)
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found.collect()} == expected
     kept = similar_texts.one_of_each_group(docs.union(spark.createDataFrame([(None, "a b"), (0, "again")], SCHEMA)))
-    assert sorted(r["doc_id"] for r in kept.where("doc_id is not null").collect()) == sorted({r for _, r in expected.values()})
+    assert sorted(r["doc_id"] for r in kept.where("doc_id is not null").collect()) == sorted([*{r for _, r in expected.values()}, 0])
+    assert kept.where("text = 'again'").count() == 1
     assert kept.where("doc_id is null").count() == 1 and similar_texts.groups(docs.limit(0)).count() == 0
 
 
