@@ -5,7 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartaudit.llm import bpe, embeddings, fingerprints, mixing, quality, repeats, secret_scan, similar_texts, token_files, toxicity
+from chartaudit.llm import (bpe, collocations, divergence, embeddings, fingerprints, license_scan, mixing, quality, repeats, secret_scan,
+                            similar_texts, token_files, toxicity)
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -60,3 +61,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document in the mixture by source weights, counted in its texts."""
     return mixing.words_taken(_read(spark, folder, "documents"))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses that each document names, by phrases and by edited notices."""
+    return license_scan.license_labels(_read(spark, folder, "documents"))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together."""
+    return collocations.collocations(_read(spark, folder, "documents"))
+
+
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """How the sources of each language differ in the words they use."""
+    return divergence.divergences(_read(spark, folder, "documents"))
