@@ -1,18 +1,21 @@
 """Phrases whose words belong together.
 
-For each phrase, a stripe counts the words that come next. Stripes are filled
-level by level, from the empty phrase (whose stripe counts all words) to phrases
-of three words, and added up by phrase and next word. A phrase can only be
-frequent if it is so without its first and without its last word, so each level
-skips what the level before rules out. All counts are exact.
+For each phrase, a stripe counts the words that come next. The stripe of the empty
+phrase counts all words. Stripes are added up by phrase and next word, and answer
+everything that is asked of a phrase: how often it occurs, how often its parts do,
+and how often the longer phrases around it do. All counts are exact.
 
-The stripes answer everything that is asked of a phrase: how often it occurs, how
-often its parts do, and how often the longer phrases around it do."""
+Most phrases of a corpus are rare, and a phrase is rare if it is so without its
+first or its last word. So phrases are first counted by short hashes, one size after
+another, each skipping what the size before rules out. Phrases that share a hash
+are counted as one there, which can let a rare phrase through but loses none.
+
+The stripe of a very common phrase is split into shares by next word, so that no
+task gets it whole."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
@@ -32,9 +35,14 @@ SUBSUMED_PERCENT = 80
 TOP_PHRASES = 2000
 #: Score of a phrase whose parts occur nowhere else.
 FULL_SCORE = 1_000_000
-#: Bits of the sieve that tells tasks which phrases of the last level were
-#: frequent. A full sieve lets more rows through, but loses none.
+#: Bits of the hashes that phrases are first counted by.
+KEY_BITS = 40
+#: Bits of the sieve that tells tasks which hashes of a size were frequent. A full
+#: sieve lets more phrases through, but loses none.
 SIEVE_BITS = 1 << 27
+#: A phrase with more than one in this many of all words is very common; its stripe,
+#: and the one of all words, is split into this many shares.
+COMMON, SHARES = 2000, 1024
 
 
 def _bytes(values: list[int]) -> np.ndarray:
@@ -52,87 +60,125 @@ def _salt(lang: str) -> int:
     return int.from_bytes(blake2b(lang.encode(), digest_size=8).digest())
 
 
-def _hashes(words: Words, salts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the phrases of ``size`` words from each word on, and of those with one word less."""
-    single = words.hashes(byte_codes(fold_case=True))
-    total, shorter = salts[words.text], salts[words.text]
-    for k in range(size):
+class _Salts(dict):
+    """A number for each language, so that its phrases have hashes of their own."""
+
+    def __missing__(self, lang: str) -> int:
+        self[lang] = _salt(lang)
+        return self[lang]
+
+    def of(self, langs: pa.Array) -> np.ndarray:
+        return np.array([self[lang] for lang in langs.to_pylist()], np.uint64)
+
+
+def _known(sieve: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    at = hashes & np.uint64(SIEVE_BITS - 1)
+    return (sieve[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def _places(words: Words, salts: np.ndarray, sieves: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For phrases of one word, two words and so on: the hash of the phrase at each
+    word, and the words at which one starts that ``sieves`` (of the sizes before)
+    don't rule out."""
+    single, total = words.hashes(byte_codes(fold_case=True)), salts[words.text]
+    piece = np.cumsum(BREAKS[words.data], dtype=np.int32)[words.starts]
+    for size in range(1, len(sieves) + 2):
+        total = mix(total[:max(0, len(single) - size + 1)] + single[size - 1:])
+        start = np.flatnonzero(piece[:len(total)] == piece[size - 1:])
+        if size > 1:
+            known = _known(sieves[size - 2], shorter)
+            start = start[known[start] & known[start + 1]]
+        yield total, start
         shorter = total
-        total = mix(total[:max(0, len(single) - k)] + single[k:])
-    return total, shorter
 
 
-def _stripes(batches: Iterator[pa.RecordBatch], size: int, sieve: np.ndarray | None) -> Iterator[pa.Table]:
-    """Next words after each phrase of ``size - 1`` words, with their counts. For
-    single words, a row with an empty word has the count of all words."""
-    names = ["lang", "phrase", "next", "count"]
-    salt: dict[str, int] = {}
+def _keys(batches: Iterator[pa.RecordBatch], sieves: list) -> Iterator[pa.Table]:
+    """Short hashes of the phrases with one word more than ``sieves`` has sizes, with
+    their counts. For single words, key -1 has the count of all words."""
+    salts, sieves = _Salts(), [sieve.value for sieve in sieves]
     for batch in batches:
-        langs = batch.column("lang")
-        salts = np.array([salt.get(x) or salt.setdefault(x, _salt(x)) for x in langs.to_pylist()], np.uint64)
-        done = 0
+        own, done = salts.of(batch.column("lang")), 0
         for part in chunks(utf8(batch.column("text"))):
-            words = Words(part, APART)
-            total, shorter = _hashes(words, salts[done:done + len(part)], size)
-            piece = np.cumsum(BREAKS[words.data], dtype=np.int32)[words.starts]
-            last = len(words.starts) - size + 1
-            whole = np.flatnonzero(piece[:max(0, last)] == piece[size - 1:])
-            if sieve is not None:
-                at = shorter & np.uint64(SIEVE_BITS - 1)
-                frequent = (sieve[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-                whole = whole[frequent[whole] & frequent[whole + 1]]
-            _, first, counts = np.unique(total[whole], return_index=True, return_counts=True)
-            first = whole[first]
-            before = phrases(words, first, size - 1) if size > 1 else pa.array([""] * len(first), pa.string())
-            yield pa.table([langs.take(pa.array(done + words.text[first])), before, phrases(words, first + size - 1, 1),
-                            pa.array(counts.astype(np.int64))], names)
-            if size == 1:
-                n = np.bincount(words.text, minlength=len(part)).astype(np.int64)
-                empty = pa.array([""] * len(part), pa.string())
-                yield pa.table([langs.slice(done, len(part)), empty, empty, pa.array(n)], names)
+            for total, start in _places(Words(part, APART), own[done:done + len(part)], sieves):
+                pass
+            keys, counts = np.unique(total[start] & np.uint64((1 << KEY_BITS) - 1), return_counts=True)
+            keys = keys.astype(np.int64)
+            if not sieves:
+                keys, counts = np.append(keys, -1), np.append(counts, len(start))
+            yield pa.table([pa.array(keys), pa.array(counts.astype(np.int64))], ["key", "count"])
             done += len(part)
 
 
-def _sieve(stripes: DataFrame, size: int) -> np.ndarray:
-    """One bit for each phrase in ``stripes``, by hash. Its size is fixed."""
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            salts = np.array([_salt(lang) for lang in batch.column("lang").to_pylist()], np.uint64)
-            words = Words(utf8(batch.column("phrase")), APART)
-            starts = np.searchsorted(words.text, np.arange(len(salts)))
-            at = _hashes(words, salts, size)[0][starts] & np.uint64(SIEVE_BITS - 1) if len(salts) else np.empty(0, np.uint64)
-            yield pa.RecordBatch.from_arrays([pa.array((at >> np.uint64(6)).astype(np.int32)), pa.array((at & np.uint64(63)).astype(np.int32))],
-                                             ["slot", "bit"])
+def _stripes(batches: Iterator[pa.RecordBatch], sieves: list, common: np.ndarray) -> Iterator[pa.Table]:
+    """Next words after each phrase, with their counts, where the phrase and the word
+    together pass ``sieves``. In the stripe of the empty phrase, an empty word has the
+    count of all words."""
+    names = ["lang", "phrase", "share", "next", "count"]
+    salts, sieves = _Salts(), [sieve.value for sieve in sieves]
+    for batch in batches:
+        langs, done = batch.column("lang"), 0
+        own = salts.of(langs)
+        for part in chunks(utf8(batch.column("text"))):
+            words, shorter = Words(part, APART), None
+            for size, (total, start) in enumerate(_places(words, own[done:done + len(part)], sieves[:-1]), 1):
+                start = start[_known(sieves[size - 1], total[start])]
+                _, first, counts = np.unique(total[start], return_index=True, return_counts=True)
+                first = start[first]
+                split = size == 1 or np.isin(shorter[first] & np.uint64((1 << KEY_BITS) - 1), common)
+                share = np.where(split, total[first] % np.uint64(SHARES), np.uint64(0)).astype(np.int32)
+                before = phrases(words, first, size - 1) if size > 1 else pa.array([""] * len(first), pa.string())
+                yield pa.table([langs.take(pa.array(done + words.text[first])), before, pa.array(share),
+                                phrases(words, first + size - 1, 1), pa.array(counts.astype(np.int64))], names)
+                shorter = total
+            n = np.bincount(words.text, minlength=len(part)).astype(np.int64)
+            empty = pa.array([""] * len(part), pa.string())
+            yield pa.table([langs.slice(done, len(part)), empty, pa.array(np.zeros(len(part), np.int32)), empty, pa.array(n)], names)
+            done += len(part)
+
+
+def _gathered(counts: pa.Table) -> pa.Table:
+    """One row for each stripe: the next words and their counts as lists."""
+    found = counts.group_by(["lang", "phrase", "share"], use_threads=False).aggregate([("next", "list"), ("count", "list")])
+    return found.select(["lang", "phrase", "share", "next_list", "count_list"]).rename_columns(["lang", "phrase", "share", "next", "count"])
 
-    slots = (stripes.select("lang", _phrase().alias("phrase")).mapInArrow(places, "slot int, bit int")
-             .groupBy("slot").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toArrow())
+
+def _sieve(keys: DataFrame) -> np.ndarray:
+    """One bit for each of ``keys``. Its size is fixed, whatever their number."""
+    place = F.col("key").bitwiseAND(SIEVE_BITS - 1)
+    slots = (keys.groupBy(F.shiftright(place, 6).alias("slot"))
+             .agg(F.expr("bit_or(shiftleft(1L, cast(key & 63 as int)))").alias("bits")).toArrow())
     sieve = np.zeros(SIEVE_BITS // 64, np.int64)
     sieve[slots["slot"].to_numpy()] = slots["bits"].to_numpy()
     return sieve.view(np.uint8)
 
 
-def _phrase() -> F.Column:
-    return F.when(F.col("phrase") == "", F.col("next")).otherwise(F.concat_ws(" ", "phrase", "next"))
-
-
 def count_phrases(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int = MIN_COUNT) -> DataFrame:
     """Every phrase of ``docs`` (text, lang) of up to ``max_words`` words that
     occurs ``min_count`` times or more in its language: lang, phrase, size, count.
     The empty phrase has the number of all words."""
     rows = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("und")).alias("lang"))
-    levels, sieve = [], None
+    sieves, common, n_words = [], [], 0
     for size in range(1, max_words + 1):
-        if sieve is not None:
-            sieve = rows.sparkSession.sparkContext.broadcast(sieve)
-        stripes = rows.mapInArrow(
-            lambda batches, size=size, sieve=sieve: fold(_stripes(batches, size, sieve.value if sieve else None)),
-            "lang string, phrase string, next string, count long")
-        stripes = materialize(stripes.groupBy("lang", "phrase", "next").agg(F.sum("count").alias("count"))
-                              .where(F.col("count") >= min_count), f"stripes-{size}")
-        levels.append(stripes.select("lang", _phrase().alias("phrase"), F.when(_phrase() == "", 0).otherwise(size).alias("size"), "count"))
-        if size < max_words:
-            sieve = _sieve(stripes.where("next <> ''"), size)
-    return reduce(DataFrame.union, levels)
+        keys = (rows.mapInArrow(lambda batches, sieves=tuple(sieves): fold(_keys(batches, sieves), ["count"]), "key long, count long")
+                .repartition("key").groupBy("key").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count))
+        keys = materialize(keys, f"phrase-keys-{size}")
+        if size == 1:
+            n_words = keys.where("key < 0").agg(F.sum("count")).first()[0] or 0
+        keys = keys.where("key >= 0")
+        # No size has more than COMMON such phrases.
+        common.append(keys.where(F.col("count") * COMMON > n_words).select("key").toArrow()["key"].to_numpy())
+        sieves.append(rows.sparkSession.sparkContext.broadcast(_sieve(keys)))
+    told = np.concatenate(common).astype(np.uint64)
+    stripes = rows.mapInArrow(lambda batches: fold(_stripes(batches, sieves, told), ["count"], shape=_gathered),
+                              "lang string, phrase string, share int, next array<string>, count array<long>")
+    # Tasks have added up what they could, so stripes are dealt out before they are merged.
+    counts = (stripes.repartition("lang", "phrase", "share")
+              .select("lang", "phrase", "share", F.explode(F.arrays_zip("next", "count")).alias("of"))
+              .groupBy("lang", "phrase", "share", F.col("of.next").alias("next")).agg(F.sum("of.count").alias("count"))
+              .where(F.col("count") >= min_count))
+    phrase = F.when(F.col("phrase") == "", F.col("next")).otherwise(F.concat_ws(" ", "phrase", "next"))
+    size = F.when(phrase == "", 0).otherwise(F.size(F.split(phrase, " ")))
+    return materialize(counts.select("lang", phrase.alias("phrase"), size.alias("size"), "count"), "phrases")
 
 
 def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP_PHRASES) -> DataFrame:

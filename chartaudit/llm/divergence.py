@@ -107,7 +107,7 @@ def divergences(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFram
     The number of words of each source is gathered on the driver; the result has
     a row for each two sources, so there are few of them against its size."""
     rows = docs.select(*(F.coalesce(name, F.lit("")).alias(name) for name in ("text", "lang", "source")))
-    counts = rows.mapInArrow(lambda batches: fold(_stripes(batches)),
+    counts = rows.mapInArrow(lambda batches: fold(_stripes(batches), ["documents", "count"]),
                              "lang string, source string, term string, documents long, count long")
     stripes = materialize(
         counts.groupBy("lang", "term", "source").agg(F.sum("documents").alias("documents"), F.sum("count").alias("count"))

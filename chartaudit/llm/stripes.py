@@ -7,7 +7,7 @@ afresh, and Spark adds the parts up."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,30 +18,32 @@ from chartaudit.llm.words import Words, ragged
 MAX_ROWS = 1_000_000
 
 
-def fold(parts: Iterator[pa.Table], max_rows: int = MAX_ROWS) -> Iterator[pa.RecordBatch]:
-    """The rows of ``parts`` with the columns of whole numbers added up over
-    rows that agree in all other columns."""
-    held, rows, schema = [], 0, None
+def fold(parts: Iterator[pa.Table], sums: Sequence[str], max_rows: int = MAX_ROWS,
+         shape: Callable[[pa.Table], pa.Table] | None = None) -> Iterator[pa.RecordBatch]:
+    """The rows of ``parts`` with the columns ``sums`` added up over rows that
+    agree in all others. ``shape`` may change each table before it is handed on."""
+    held, rows, names = [], 0, []
 
     def merged() -> pa.Table:
-        table = pa.concat_tables(held)
-        sums = [f.name for f in schema if pa.types.is_integer(f.type)]
-        keys = [name for name in schema.names if name not in sums]
-        found = table.group_by(keys, use_threads=False).aggregate([(name, "sum") for name in sums])
-        return found.select([*keys, *(f"{name}_sum" for name in sums)]).rename_columns([*keys, *sums]).select(schema.names)
+        keys = [name for name in names if name not in sums]
+        found = pa.concat_tables(held).group_by(keys, use_threads=False).aggregate([(name, "sum") for name in sums])
+        return found.select([*keys, *(f"{name}_sum" for name in sums)]).rename_columns([*keys, *sums]).select(names)
+
+    def ready(table: pa.Table) -> list[pa.RecordBatch]:
+        return (shape(table) if shape else table).to_batches(max_chunksize=65536)
 
     for part in parts:
-        schema = part.schema
+        names = part.schema.names
         held.append(part)
         rows += len(part)
         if rows > max_rows:
             total = merged()
             held, rows = [total], len(total)
             if rows > max_rows // 2:
-                yield from total.to_batches(max_chunksize=65536)
+                yield from ready(total)
                 held, rows = [], 0
     if held:
-        yield from merged().to_batches(max_chunksize=65536)
+        yield from ready(merged())
 
 
 def phrases(words: Words, first: np.ndarray, size: int) -> pa.Array:

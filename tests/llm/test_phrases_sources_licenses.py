@@ -109,7 +109,7 @@ def test_counts_are_handed_on_in_parts():
     draw = random.Random(1)
     rows = [[(draw.choice("abcdefghij") * draw.randint(1, 9), draw.randint(0, 5)) for _ in range(40)] for _ in range(30)]
     parts = [pa.table([pa.array([k for k, _ in part]), pa.array([n for _, n in part])], ["key", "count"]) for part in rows]
-    batches, found, expected = list(fold(iter(parts), 60)), Counter(), Counter()
+    batches, found, expected = list(fold(iter(parts), ["count"], 60)), Counter(), Counter()
     for batch in batches:
         for key, n in zip(*batch.to_pydict().values()):
             found[key] += n
