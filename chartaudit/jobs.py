@@ -479,6 +479,41 @@ def text_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return run(_docs(spark, data_dir), threshold=0.0)
 
 
+def text_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages deleted from and inserted into each text since the 2024_06 snapshot."""
+    from chartaudit.plans.changes import text_changes as run
+
+    return run(_docs(spark, data_dir))
+
+
+#: Rule workbooks compared cell by cell: the expected one and the outputs.
+EXPECTED_WORKBOOK = "runs/2023_s2/keywords.xlsx"
+OUTPUT_WORKBOOKS = ("runs/2024_s1/keywords.xlsx", "runs/2024_s1/keywords_v2.xlsx")
+
+
+def workbook_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Differences of the 2024 rule workbooks from that of 2023."""
+    from chartaudit.plans.changes import workbook_diff as run
+
+    return run(ClinicalTables(spark, data_dir).files(), [(EXPECTED_WORKBOOK, path) for path in OUTPUT_WORKBOOKS])
+
+
+#: Days (00:00 UTC) at which two runs of the audit are compared, and their tags.
+EARLIER_RUN, LATER_RUN = "2024-07-01", "2025-01-01"
+STRICT_TAGS = ("SANS_NEGATION", "SANS_HYPOTHESE", "SANS_ATCD")
+
+
+def audit_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New, open and closed findings between two runs of the default audit."""
+    import datetime as dt
+
+    from chartaudit.plans.changes import audit_run_changes as run
+
+    t = ClinicalTables(spark, data_dir)
+    earlier, later = (dt.datetime.fromisoformat(day) for day in (EARLIER_RUN, LATER_RUN))
+    return run(t.documents(), t.rules(), earlier, later, AUDIT_START, AUDIT_END, STRICT_TAGS)
+
+
 # ----------------------------------------------------- ingest and export
 
 def document_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ def search_sentences(docs: DataFrame, keywords: DataFrame | Iterable[str], *,
                      sources: Sequence[str] | None = SEARCH_SOURCES,
                      types: Sequence[str] | None = None, ids: Sequence[str] | None = None,
                      tag_with: Sequence[str] = (), tag_free_of: Sequence[str] = (),
-                     context: str = CURRENT, spans: DataFrame | None = None) -> DataFrame:
+                     context: str | None = CURRENT, spans: DataFrame | None = None) -> DataFrame:
     """Sentences of a cohort's documents matching keywords and carrying the
     required context tags, with their document's fields.
 
@@ -57,10 +57,12 @@ def search_sentences(docs: DataFrame, keywords: DataFrame | Iterable[str], *,
     returned. An id list replaces the type list. ``docs`` is the document
     table as read. ``spans`` (patient_ipp, _lo, _hi) optionally keeps only
     documents whose day (as written) falls in their patient's span; it is
-    applied as a semi join before any sentence is unnested."""
+    applied as a semi join before any sentence is unnested. ``context=None``
+    searches every collection version and adds its name to the hits."""
     spark = docs.sparkSession
-    fields = ["id", "ipp", "indexed_at", "source", "dateDebut", "titre", "service", "providerOrganisation"]
-    d = version(docs, context)
+    own = ["context"] if context is None else []
+    fields = ["id", "ipp", "indexed_at", "source", "dateDebut", "titre", "service", "providerOrganisation", *own]
+    d = docs if context is None else version(docs, context)
     d = source_filter(d, sources)
     d = type_id_filter(d, types, ids)
     if not isinstance(patients, DataFrame):
@@ -77,8 +79,8 @@ def search_sentences(docs: DataFrame, keywords: DataFrame | Iterable[str], *,
     sentences = free_of_tags(with_tags(sentences, tag_with), tag_free_of)
     sentences = sentences.drop("tagAvec", "sentence_type")
     clauses = rule_clauses(keyword_frame(spark, keywords))
-    hits = keyword_matches(sentences, clauses, distinct_on=["id", "ipp", "indexed_at", "offset"])
-    return hits.select(*HIT_COLUMNS[:10], F.col("ipp").alias("patient_ipp"), *HIT_COLUMNS[11:], "indexed_at")
+    hits = keyword_matches(sentences, clauses, distinct_on=["id", "ipp", "indexed_at", "offset", *own])
+    return hits.select(*HIT_COLUMNS[:10], F.col("ipp").alias("patient_ipp"), *HIT_COLUMNS[11:], "indexed_at", *own)
 
 
 def search_result(hits: DataFrame) -> DataFrame:
