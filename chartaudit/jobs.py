@@ -9,6 +9,9 @@ session's shared checkpoint folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -414,6 +417,13 @@ def stay_document_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return run(_docs(spark, data_dir))
 
 
+def patient_record_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient's stays with their documents, from the current documents."""
+    from chartaudit.plans.patients import patient_record_rebuild as run
+
+    return run(_docs(spark, data_dir))
+
+
 def patient_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patient ids linked by shared documents (placeholder ignored)."""
     from chartaudit.plans.patients import patient_identity_groups as run
@@ -514,6 +524,51 @@ def audit_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return run(t.documents(), t.rules(), earlier, later, AUDIT_START, AUDIT_END, STRICT_TAGS)
 
 
+# ------------------------------------------------------------ derivations
+
+def context_tag_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Context tags of sentences that have none, learnt from those that do."""
+    from chartaudit.plans.context_tags import context_tag_recovery as run
+
+    return run(sentence_unnest(spark, data_dir))
+
+
+def context_tag_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of context tags recovered on reports kept out of learning."""
+    from chartaudit.plans.context_tags import context_tag_accuracy as run
+
+    return run(sentence_unnest(spark, data_dir))
+
+
+def research_extract(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    """Current reports under keys in place of ids. Without a ``secret``, the one in
+    the environment variable EXTRACT_SECRET is used, or else one drawn for this
+    process, so that extracts of different processes can't be linked."""
+    from chartaudit.plans.research import research_extract as run
+
+    return run(_docs(spark, data_dir), secret or os.environ.get("EXTRACT_SECRET") or _DRAWN_SECRET)
+
+
+_DRAWN_SECRET = secrets.token_hex(16)
+
+
+def keyword_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terms found with a diagnosis category in five stays or more."""
+    from chartaudit.plans.coding_support import keyword_suggestion as run
+
+    t = ClinicalTables(spark, data_dir)
+    return run(t.documents(), t.rules(), STRICT_TAGS)
+
+
+def finding_severity_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Severity that the missing codes of all yearly audits could add."""
+    from chartaudit.plans.coding_support import finding_severity_gain as run
+
+    t = ClinicalTables(spark, data_dir)
+    findings = A.multi_period_audit(t.documents(), t.billing_groups(), t.rules(), FIRST_YEAR, LAST_YEAR, STRICT_TAGS)
+    return run(findings, t.documents(), t.billing_groups())
+
+
 # ----------------------------------------------------- ingest and export
 
 def document_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from chartaudit.functions.dates import day_as_written
 from chartaudit.operators.documents import drop_copies
 from chartaudit.operators.intervals import LOOKBACK_DAYS, LOOKBACK_TYPE, place_in_stays
 from chartaudit.operators.sequences import prefix_within
+from chartaudit.operators.stays import extract_stays
 from chartaudit.plans.analytics import current_stays
 from chartaudit.session import checkpoint_root, materialize
 from chartaudit.sources.tables import version
@@ -172,3 +173,35 @@ def patient_identity_groups(docs: DataFrame, ignored: Sequence[str] = (PLACEHOLD
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("int").alias("group_size"))
     return (labels.join(sizes, "label").where(F.col("group_size") >= 2)
             .select(F.col("node").alias("ipp"), F.col("label").alias("group_ipp"), "group_size"))
+
+
+def patient_record_rebuild(docs: DataFrame) -> DataFrame:
+    """Each patient's nested record from the current documents: ipp, ``sejours``
+    (stays by admission day, each with the ids of its documents) and
+    ``autres_documents`` (ids of documents in no stay).
+
+    Reports and tumour records are placed in stays by date, anaesthesia reports
+    also before admission. Unreadable days are null; such stays have no documents.
+    Only ids and days are gathered for a patient, so even the record of the
+    placeholder patient stays small against its documents."""
+    stay = ["ipp", "code_visite", "entreele", "sortie"]
+    stays = (extract_stays(version(docs)).where(F.col("patient_ipp").isNotNull())
+             .select(F.col("patient_ipp").alias("ipp"), "code_visite", day_as_written("entreele").alias("entreele"),
+                     day_as_written("sortie").alias("sortie")).distinct())
+    files = (version(docs).where(F.col("source").isin("CR", "Fiche tumeur") & F.col("ipp").isNotNull())
+             .select("id", "ipp", day_as_written("dateDebut").alias("day"), F.col("type.libelle").alias("type")).distinct())
+    stays, files = materialize(stays, "patient-stays"), materialize(files, "patient-documents")
+    dated = stays.where(F.col("entreele").isNotNull() & F.col("sortie").isNotNull()).withColumnRenamed("ipp", "patient_ipp")
+    placed = materialize(place_in_stays(dated, files).select(*stay, "id").distinct(), "placed-documents")
+
+    no_id = F.lit(None).cast("string").alias("id")
+    filled = (stays.select(*stay, no_id).union(placed).groupBy(*stay)
+              .agg(F.array_sort(F.collect_list("id")).alias("documents")))
+    rest = files.select("ipp", "id").distinct().join(placed.select("ipp", "id"), ["ipp", "id"], "left_anti")
+    record = F.struct("code_visite", "entreele", "sortie", "documents")
+    # Nulls come last by a leading flag.
+    entry = F.struct(F.col("entreele").isNull().alias("undated"), "entreele", "code_visite", F.col("sortie").isNull().alias("open"),
+                     "sortie", record.alias("stay"))
+    parts = filled.select("ipp", entry.alias("entry"), no_id).unionByName(rest.select("ipp", "id"), allowMissingColumns=True)
+    return (parts.groupBy("ipp").agg(F.sort_array(F.collect_list("entry")).alias("entries"), F.sort_array(F.collect_list("id")).alias("autres_documents"))
+            .select("ipp", F.transform("entries", lambda x: x["stay"]).alias("sejours"), "autres_documents"))
