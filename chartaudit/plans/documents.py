@@ -40,8 +40,8 @@ def get_documents(docs: DataFrame, ids: Iterable[str] | DataFrame, context: str
 
 def linked_document_ids(patients: DataFrame, context: str = CURRENT) -> DataFrame:
     """Distinct document ids listed under the stays of patient records."""
-    docs = F.flatten(F.transform("sejours", lambda s: s["documents"]))
-    return (version(patients, context).select(F.explode(docs).alias("d"))
+    return (version(patients, context).select(F.explode("sejours.documents").alias("_of_stay"))
+            .select(F.explode("_of_stay").alias("d"))
             .select(F.col("d.id").alias("id")).where(F.col("id").isNotNull()).distinct())
 
 
