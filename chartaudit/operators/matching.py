@@ -34,6 +34,8 @@ from chartaudit.functions.text import tokens
 from chartaudit.session import broadcast_if_small, checkpoint_root, materialize
 
 TOKENS = "_tokens"
+#: Most anchor keys that sentences are filtered by before they are joined.
+MAX_FILTER_KEYS = 10_000
 
 
 def osa_distance(a: str, b: str) -> int:
@@ -164,7 +166,7 @@ def keyword_matches(sentences: DataFrame, clauses: DataFrame, text: str = "sente
     branches = ranked.groupBy("keyword", "branch").agg(
         F.sort_array(F.collect_list(F.struct("clause", "negated", "kind", "terms", "distance",
                                              "expansions"))).alias("_clauses"),
-        F.min_by(F.struct("_rank", "kind", "_anchor_token", "terms", "expansions"),
+        F.min_by(F.struct("_rank", "kind", "_anchor_token", "terms", "expansions", "clause"),
                  F.struct(F.col("_rank"), -F.length("_anchor_token"), F.col("clause"))).alias("_anchor"),
     )
     a = F.col("_anchor")
@@ -172,8 +174,13 @@ def keyword_matches(sentences: DataFrame, clauses: DataFrame, text: str = "sente
                    .when(a["_rank"] == 1, F.array(F.concat(F.lit("p:"), a["terms"][0])))
                    .when(a["_rank"] == 2, F.transform(a["expansions"], lambda x: F.concat(F.lit("t:"), x)))
                    .otherwise(F.array(F.lit("*"))))
-    anchors = branches.select("keyword", "_clauses", F.explode(anchor_keys).alias("_key"))
-    anchors = broadcast_if_small(materialize(anchors, "anchors", single_file=True))
+    # A fuzzy anchor holds where one of its keys is met, so its (possibly many)
+    # expansions need not travel with each of them.
+    open_clauses = F.filter("_clauses", lambda c: (a["_rank"] != 2) | (c["clause"] != a["clause"]))
+    anchors = branches.select("keyword", open_clauses.alias("_clauses"), F.explode(anchor_keys).alias("_key"))
+    anchors = materialize(anchors, "anchors", single_file=True)
+    known = [r["_key"] for r in anchors.select("_key").distinct().limit(MAX_FILTER_KEYS + 1).collect()]
+    anchors = broadcast_if_small(anchors)
 
     keys = F.transform(F.array_distinct(F.col(TOKENS)), lambda t: F.concat(F.lit("t:"), t))
     if prefix_lengths:
@@ -185,6 +192,9 @@ def keyword_matches(sentences: DataFrame, clauses: DataFrame, text: str = "sente
     if negative_only:
         keys = F.concat(keys, F.array(F.lit("*")))
 
+    # Most tokens are no anchor; dropped here, they don't copy their sentence for the join.
+    if len(known) <= MAX_FILTER_KEYS:
+        keys = F.filter(keys, lambda key: key.isin(known))
     candidates = s.withColumn("_key", F.explode(keys)).join(anchors, "_key")
     matched = candidates.filter(F.expr(BRANCH_HOLDS_SQL)).drop("_key", "_clauses", TOKENS)
     if distinct_on is not None:
