@@ -16,6 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartaudit.llm.columns import set_aside
 from chartaudit.session import materialize
 
 #: Most labelled findings that a forest is fitted on; of more, a share is drawn by hash.
@@ -135,6 +136,7 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
 def redact(docs: DataFrame, labelled: DataFrame | None = None, mark: str = "[secret]") -> DataFrame:
     """``docs`` with ``mark`` in place of every secret; columns stay the same
     and ``n_chars``, if there is one, is counted anew."""
+    docs, restore = set_aside(docs, ["doc_id", "source", "text", "n_chars"])
     values = _found(docs, labelled).groupBy("text_key").agg(
         F.array_sort(F.collect_set(F.struct("start", F.length("value").alias("length")))).alias("places"),
         F.collect_set(F.when(F.length("value") >= LONG, F.col("value"))).alias("values"))
@@ -147,7 +149,7 @@ def redact(docs: DataFrame, labelled: DataFrame | None = None, mark: str = "[sec
         lambda done: F.concat(done["text"], between(done, F.length("text"))))
     clean = F.when(F.col("values").isNull(), F.col("text")).otherwise(
         F.aggregate("values", marked, lambda text, value: F.replace(text, value, F.lit(mark))))
-    rows = docs.alias("d").join(values, F.xxhash64("d.text") == F.col("text_key"), "left").withColumn("clean", clean)
-    kept = {"text": F.col("clean"), "n_chars": F.coalesce(F.length("clean").cast("long"), F.col("d.n_chars"))
-            if "n_chars" in docs.columns else None}
-    return rows.select(*(kept[c].alias(c) if c in kept else F.col(f"d.`{c}`") for c in docs.columns))
+    rows = docs.join(values, F.xxhash64("text") == F.col("text_key"), "left").withColumn("text", clean)
+    if "n_chars" in docs.columns:
+        rows = rows.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    return restore(rows)

@@ -28,6 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartaudit.llm.columns import set_aside
 from chartaudit.llm.components import connected
 from chartaudit.llm.words import Words, byte_codes, chunks, mix, utf8, white_space
 from chartaudit.session import materialize
@@ -284,6 +285,7 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     """``docs`` with only the document of smallest ``doc_id`` of each group, in
     one row. Rows that repeat a doc_id with another text are documents of their
     own. Rows without an id stay."""
+    docs, restore = set_aside(docs, ["doc_id", "text"])
     text = F.xxhash64("text")
     repeated = materialize(docs.where("doc_id is not null").groupBy("doc_id").agg(F.min(text).alias("first_text"), F.max(text).alias("last_text"))
                            .where("first_text < last_text").select("doc_id", "first_text"), "repeated-ids")
@@ -296,4 +298,4 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     first = rows.join(renamed, "row_id", "left").groupBy("component_id").agg(
         F.min_by("row_id", F.struct(F.coalesce("own_id", "row_id"), "row_id")).alias("row_id")).select("row_id")
     kept = numbered.join(first, "row_id", "left_semi").dropDuplicates(["row_id"]).select(docs.columns)
-    return kept.union(docs.where("doc_id is null"))
+    return restore(kept.union(docs.where("doc_id is null")))
