@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartaudit.llm import bpe, mixing, secret_scan, similar_texts, toxicity
+from chartaudit.llm.columns import set_aside
 from chartaudit.session import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents below the toxicity threshold, by a model of all ``labels``."""
-    model = toxicity.fit(docs, spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet"))
-    return toxicity.score(docs, model).where(F.col("toxicity") < toxicity.THRESHOLD).select(docs.columns)
+    rows, restore = set_aside(docs, ["doc_id", "text"])
+    model = toxicity.fit(rows, spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet"))
+    return restore(toxicity.score(rows, model).where(F.col("toxicity") < toxicity.THRESHOLD))
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,7 +32,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents, whole or in pieces, as often as their sources' weights say."""
-    return mixing.mixture(docs).select(docs.columns)
+    return mixing.mixture(docs, shard=None)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
