@@ -123,16 +123,20 @@ def _mixed(placed: DataFrame, sources: DataFrame, columns: list[str], block_word
     def words() -> Column:
         return F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{_WORD}(?:[\x20\x09-\x0D]+$)?"), F.lit(0))
 
-    cut = F.expr(f"""transform(sequence(first_word div {block_words}, (first_word + size - 1) div {block_words}), b ->
-        struct(b as block, greatest(first_word - b * {block_words}, 0) as at,
-            array_join(slice(words, cast(greatest(b * {block_words} - first_word, 0) + 1 as int),
-            cast(least(first_word + size, (b + 1) * {block_words}) - greatest(first_word, b * {block_words}) as int)), '') as text))""")
+    # The words are bound to a name of their own; as a column they would be looked for again in each block.
+    cut = F.get(F.transform(F.array(words()), lambda found: F.transform(
+        F.expr(f"sequence(first_word div {block_words}, (first_word + size - 1) div {block_words})"), lambda b: F.struct(
+            b.alias("block"), F.greatest(F.col("first_word") - b * block_words, F.lit(0)).alias("at"),
+            F.array_join(F.slice(found, (F.greatest(b * block_words - F.col("first_word"), F.lit(0)) + 1).cast("int"),
+                                 (F.least(F.col("first_word") + F.col("size"), (b + 1) * block_words)
+                                  - F.greatest("first_word", b * block_words)).cast("int")), "").alias("text")))), F.lit(0))
     whole = F.expr(f"first_word div {block_words} = (first_word + size - 1) div {block_words}")
     others = list(dict.fromkeys(c for c in [*columns, "source_no"] if c != "text"))
-    pieces = (placed.where("size > 0").withColumn("words", F.when(~whole, words()))
+    pieces = (placed.where("size > 0")
               .withColumn("pieces", F.when(whole, F.array(F.struct(
                   F.expr(f"first_word div {block_words}").alias("block"), F.expr(f"first_word % {block_words}").alias("at"), "text"))).otherwise(cut))
-              .select(*others, F.explode("pieces").alias("piece"))
+              # No list is empty; the plain explode would have each text cut once more to see that.
+              .select(*others, F.explode_outer("pieces").alias("piece"))
               .select(*others, "piece.block", "piece.at", "piece.text"))
     # Of a block that is taken in part, later texts are left out and one is cut.
     left = F.col("words_taken") - F.col("at")
