@@ -3,8 +3,10 @@
 Each vector is projected to eight random directions and falls into the cell of
 the nearest point of the E8 lattice, the densest packing of that dimension.
 Several such tables are used, and in each a vector also visits the cells
-nearest to it. Vectors that meet in a cell are compared by cosine. What meets
-gives the components; links are then counted within components."""
+nearest to it. The larger the table, the fuller its cells, so the vectors of a
+crowded cell are projected once more and fall into cells within it. Vectors that
+meet in a cell are compared by cosine. What meets gives the components; links are
+then counted within components."""
 
 from __future__ import annotations
 
@@ -25,6 +27,10 @@ TABLES = 6
 PROBES = 3
 #: Size of a cell, as a share of the usual length of a projected unit vector.
 CELL = 0.5
+#: Vectors in a cell from which on it is divided by a second lattice.
+CROWDED = 1024
+#: Projections that crowded cells draw from.
+TURNS = 64
 #: Vectors of one cell or component that are compared in one piece of work.
 BLOCK = 1024
 
@@ -57,12 +63,12 @@ def nearest_e8(points: np.ndarray) -> np.ndarray:
     return best
 
 
-def cells(vectors: np.ndarray) -> np.ndarray:
+def cells(vectors: np.ndarray, tables: int = TABLES, seed: int = 8) -> np.ndarray:
     """Hashes of the cells of unit vectors: a row each, its own cell and the
     visited ones of every table."""
-    draw, roots, size = np.random.default_rng(8), _roots(), vectors.shape[1]
+    draw, roots, size = np.random.default_rng(seed), _roots(), vectors.shape[1]
     found = []
-    for table in range(TABLES):
+    for table in range(tables):
         directions = np.linalg.qr(draw.standard_normal((max(size, 8), 8)))[0][:size]
         points = vectors @ directions / (CELL * np.sqrt(8 / size))
         own = nearest_e8(points)
@@ -113,7 +119,7 @@ def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.T
         yield pa.concat_tables(held)
 
 
-def near_duplicates(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
+def near_duplicates(vectors: DataFrame, threshold: float = 0.93, crowded: int = CROWDED) -> DataFrame:
     """Groups of vectors with equal labels whose cosine is ``threshold`` or more.
 
     ``vectors`` has vec_id, embedding and label. Returns for each row vec_id,
@@ -122,7 +128,8 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     label, null, zero or with a null or non-finite component link with nothing.
     Rows that repeat a vec_id count as one vector that has all their links; rows
     without one are returned without links or component, and kept. Vectors are
-    compared with those of the same length."""
+    compared with those of the same length. Cells of more than ``crowded`` vectors
+    are divided."""
     number = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     usable = (F.col("vec_id").isNotNull() & F.col("label").isNotNull() & F.forall("embedding", number)
               & F.exists("embedding", lambda x: x != 0))
@@ -137,10 +144,23 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
                 found = cells(_unit(_matrix(part.column("embedding"))))
                 labels = part.column("label").to_numpy().astype(np.int64)
                 keys = mix((found.astype(np.uint64) * np.uint64(2 * size + 1)) ^ mix(labels.astype(np.uint64) + np.uint64(1))[:, None])
-                rows = np.repeat(np.arange(len(part)), keys.shape[1])
-                yield pa.RecordBatch.from_arrays([pa.array(keys.reshape(-1).astype(np.int64)), part.column("node").take(pa.array(rows)),
-                                                  pa.array(np.tile(np.arange(keys.shape[1]) % (PROBES + 1) > 0, len(part)))],
-                                                 ["cell", "node", "visits"])
+                yield placed(keys, part.column("node"))
+
+    def placed(keys: np.ndarray, nodes: pa.Array) -> pa.RecordBatch:
+        rows = np.repeat(np.arange(len(keys)), keys.shape[1])
+        return pa.RecordBatch.from_arrays([pa.array(keys.reshape(-1).astype(np.int64)), nodes.take(pa.array(rows)),
+                                           pa.array(np.tile(np.arange(keys.shape[1]) % (PROBES + 1) > 0, len(keys)))],
+                                          ["cell", "node", "visits"])
+
+    def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Cells draw from a few projections, so that two vectors that one of them parts may meet in another cell.
+        for batch in batches:
+            kinds = batch.column("embedding").value_lengths().to_numpy().astype(np.int64) * TURNS + batch.column("turn").to_numpy()
+            for kind in np.unique(kinds):
+                part = pa.Table.from_batches([batch]).filter(pa.array(kinds == kind)).combine_chunks().to_batches()[0]
+                found = cells(_unit(_matrix(part.column("embedding"))), 1, 100 + int(kind) % TURNS)
+                parents = part.column("cell").to_numpy().astype(np.uint64)
+                yield placed(mix(found.astype(np.uint64) ^ mix(parents)[:, None]), part.column("node"))
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches, ["cell", "i", "j"]):
@@ -170,11 +190,23 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
                 links[at] = meet @ copies[at]
             yield pa.RecordBatch.from_arrays([group["key"].combine_chunks(), pa.array(links)], ["key", "links"])
 
-    # Visitors only matter in cells that are someone's own.
-    dealt = equal.mapInArrow(deal, "cell long, node long, visits boolean").groupBy("cell", "node").agg(F.min("visits").alias("visits"))
-    dealt = materialize(dealt, "cells")
-    owned = dealt.groupBy("cell").agg(F.min("visits").alias("visits"), F.count("*").alias("n")).where("not visits and n > 1")
-    met = _in_blocks(dealt.join(owned.select("cell"), "cell", "left_semi").select("cell", "node"), "cell")
+    def met_in(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Cells with their vectors, and those where two or more meet. Visitors only
+        matter in cells that are someone's own."""
+        dealt = materialize(rows.groupBy("cell", "node").agg(F.min("visits").alias("visits")), "cells")
+        return dealt, dealt.groupBy("cell").agg(F.min("visits").alias("visits"), F.count("*").alias("n")).where("not visits and n > 1")
+
+    dealt, owned = met_in(equal.mapInArrow(deal, "cell long, node long, visits boolean"))
+    owned = materialize(owned, "shared-cells")
+    met = dealt.join(owned.where(F.col("n") <= crowded), "cell", "left_semi").select("cell", "node")
+    full = owned.where(F.col("n") > crowded)
+    if not full.isEmpty():
+        turn = F.pmod(F.xxhash64("cell"), F.lit(TURNS)).alias("turn")
+        inside = (dealt.join(full, "cell", "left_semi").join(equal.select("node", "embedding"), "node")
+                  .select("cell", turn, "node", "embedding"))
+        dealt, owned = met_in(inside.mapInArrow(divide, "cell long, node long, visits boolean"))
+        met = met.union(dealt.join(owned, "cell", "left_semi").select("cell", "node"))
+    met = _in_blocks(met, "cell")
     edges = (met.join(equal.select("node", "embedding"), "node").repartition("cell", "i", "j").sortWithinPartitions("cell", "i", "j")
              .select("cell", "i", "j", "node", "embedding").mapInArrow(join, "a long, b long"))
     roots = connected(edges)

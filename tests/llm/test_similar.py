@@ -119,3 +119,19 @@ def test_similar_vectors(spark):
     got = {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in found.collect()}
     assert {k: got[k] for k in range(len(rows))} == {k: (int(linked[k].sum()), r, r == k) for k, r in expected.items()}
     assert all(got[k] == (0, k, True) for k in range(900, 906)) and got[None] == (0, None, True)
+
+
+def test_similar_vectors_in_crowded_cells(spark):
+    """Pairs just above the threshold, in cells that are left whole and in divided ones."""
+    draw = np.random.default_rng(4)
+    base, other = draw.standard_normal((2, 1500, 64))
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    other -= (other * base).sum(axis=1, keepdims=True) * base
+    near = 0.935 * base + np.sqrt(1 - 0.935 ** 2) * other / np.linalg.norm(other, axis=1, keepdims=True)
+    rows = [(k, v.tolist(), 1) for k, v in enumerate(np.vstack([base, near]))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    for crowded in (embeddings.CROWDED, 2):
+        found = {r["vec_id"]: r["component_id"] for r in embeddings.near_duplicates(table, crowded=crowded).collect()}
+        assert len(found) == 3000 and sum(found[k + 1500] == k for k in range(1500)) >= 0.93 * 1500, crowded
+    empty = embeddings.near_duplicates(table.limit(0))
+    assert empty.count() == 0
