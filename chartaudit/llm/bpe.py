@@ -16,6 +16,7 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -30,6 +31,8 @@ from chartaudit.llm.words import chunks, ragged, utf8
 
 #: Later than every merge.
 _NEVER = np.int64(1) << 40
+#: Bytes from which on a word is merged on its own.
+LONG_WORD = 512
 
 
 def _byte_characters() -> list[str]:
@@ -56,6 +59,7 @@ class WordBpe:
         for token, i in model["vocab"].items():
             to = self.final if token.endswith(suffix) else self.inner
             to[bytes(byte[c] for c in token.removesuffix(suffix))] = i
+        self.longest = max(map(len, self.final))
         #: The longest token within a word that begins with three given bytes.
         self.reach: dict[bytes, int] = {}
         for token in self.inner:
@@ -69,6 +73,7 @@ class WordBpe:
         left, right, made = np.array([(ids[a], ids[b], ids[a + b]) for a, b in merges]).T
         self.made = made
         keys = left << 32 | right
+        self.rank_of: dict[int, int] = {}  # filled when a long word needs it
         self.ranks = np.argsort(keys)
         self.keys = keys[self.ranks]
         size = max(ids.values()) + 1
@@ -105,7 +110,7 @@ class WordBpe:
     def propose(self, word: bytes) -> list[int]:
         """The tokens of a word by greedy longest match."""
         ids, start, size = [], 0, len(word)
-        while (last := self.final.get(word[start:])) is None:
+        while size - start > self.longest or (last := self.final.get(word[start:])) is None:
             stop = min(size - 1, start + self.reach.get(word[start:start + 3], 2))
             while (token := self.inner.get(word[start:stop])) is None:
                 stop -= 1
@@ -115,8 +120,44 @@ class WordBpe:
         return ids
 
     def merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The exact ids of all ``words``, one word after another, and how many
-        each has: in every round each word makes its earliest merge, the
+        """The exact ids of all ``words``, one word after another, and how many each has."""
+        long = {k: self._merge_long(word) for k, word in enumerate(words) if len(word) > LONG_WORD}
+        rest = [word for k, word in enumerate(words) if k not in long]
+        ids, counts = self._merge_short(rest) if rest else (np.empty(0, np.int64), np.empty(0, np.int64))
+        if not long:
+            return ids, counts
+        short = iter(np.split(ids, np.cumsum(counts)[:-1]))
+        found = [long[k] if k in long else next(short) for k in range(len(words))]
+        return np.concatenate(found), np.fromiter(map(len, found), np.int64, len(found))
+
+    def _merge_long(self, word: bytes) -> np.ndarray:
+        """The ids of one word. Its merges wait in a heap, so time hardly grows faster than its length."""
+        if not self.rank_of:
+            self.rank_of.update(zip(self.keys.tolist(), self.ranks.tolist()))
+        data = np.frombuffer(word, np.uint8)
+        tokens, made, end = [*self.leaves[0][data[:-1]].tolist(), int(self.leaves[1][data[-1]])], self.made, len(word)
+        before, after = list(range(-1, end - 1)), list(range(1, end + 1))
+        ranks = [self.rank_of.get(a << 32 | b, -1) for a, b in zip(tokens, tokens[1:])] + [-1]
+        waiting = [(rank, at) for at, rank in enumerate(ranks) if rank >= 0]
+        heapify(waiting)
+        while waiting:
+            rank, at = heappop(waiting)
+            if ranks[at] != rank:
+                continue  # one of the two has become part of something else
+            tokens[at], gone = int(made[rank]), after[at]
+            after[at], ranks[gone], tokens[gone] = after[gone], -1, -1
+            if after[at] < end:
+                before[after[at]] = at
+            for left in (before[at], at):
+                right = after[left] if left >= 0 else end
+                if left >= 0:
+                    ranks[left] = self.rank_of.get(tokens[left] << 32 | tokens[right], -1) if right < end else -1
+                    if ranks[left] >= 0:
+                        heappush(waiting, (ranks[left], left))
+        return np.array([token for token in tokens if token >= 0], np.int64)
+
+    def _merge_short(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``merge``: in every round each word makes its earliest merge, the
         leftmost of equals."""
         data = np.frombuffer(b"".join(words), np.uint8)
         sizes = np.fromiter(map(len, words), np.int64, len(words))

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -49,6 +50,16 @@ def test_words_that_greedy_matching_gets_wrong(pieces, library):
     _same(pieces, library, [" ".join(words), "aaaaaaaaaaaa", "I'LL we're 's", "a<|endoftext|>b <|ENDOFTEXT|> <|startoftext|>!", ""])
 
 
+def test_very_long_words(pieces, library):
+    """Time that grew with the square of the length would show here."""
+    draw = random.Random(7)
+    word = lambda letters, n: "".join(draw.choice(letters) for _ in range(n))
+    _same(pieces, library, [word("etaoinshrdl", 3000) + " the " + word("ab", 600), "a" * 5001 + " b", word("éèüß日本語", 2000), "x" + "=" * 4000 + "y"])
+    start = time.process_time()
+    _same(pieces, library, [word("etaoinshrdlu", 1_000_000)])
+    assert time.process_time() - start < 60
+
+
 ODD = [(3, "Hello wörld's 12"), (None, "no id"), (1, None), (2, ""), (3, "Hello wörld's 12"), (5, "long " * 50_000), (4, " \n\t ")]
 
 
