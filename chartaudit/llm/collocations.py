@@ -10,8 +10,9 @@ first or its last word. So phrases are first counted by short hashes, one size a
 another, each skipping what the size before rules out. Phrases that share a hash
 are counted as one there, which can let a rare phrase through but loses none.
 
-The stripe of a very common phrase is split into shares by next word, so that no
-task gets it whole."""
+Stripes are dealt out in shares by their phrase, and tasks send all stripes of a share
+together. The stripe of a very common phrase is split among shares by next word, so
+that no task gets it whole."""
 
 from __future__ import annotations
 
@@ -40,9 +41,9 @@ KEY_BITS = 40
 #: Bits of the sieve that tells tasks which hashes of a size were frequent. A full
 #: sieve lets more phrases through, but loses none.
 SIEVE_BITS = 1 << 27
-#: A phrase with more than one in this many of all words is very common; its stripe,
-#: and the one of all words, is split into this many shares.
-COMMON, SHARES = 2000, 1024
+#: Shares that the stripes of a language are dealt out in. A phrase with more than one
+#: in COMMON of all words is very common.
+SHARES, COMMON = 4096, 2000
 
 
 def _bytes(values: list[int]) -> np.ndarray:
@@ -124,10 +125,10 @@ def _stripes(batches: Iterator[pa.RecordBatch], sieves: list, common: np.ndarray
                 start = start[_known(sieves[size - 1], total[start])]
                 _, first, counts = np.unique(total[start], return_index=True, return_counts=True)
                 first = start[first]
-                split = size == 1 or np.isin(shorter[first] & np.uint64((1 << KEY_BITS) - 1), common)
-                share = np.where(split, total[first] % np.uint64(SHARES), np.uint64(0)).astype(np.int32)
+                split = size > 1 and np.isin(shorter[first] & np.uint64((1 << KEY_BITS) - 1), common)
+                share = (np.where(split, total[first], shorter[first]) if size > 1 else total[first]) % np.uint64(SHARES)
                 before = phrases(words, first, size - 1) if size > 1 else pa.array([""] * len(first), pa.string())
-                yield pa.table([langs.take(pa.array(done + words.text[first])), before, pa.array(share),
+                yield pa.table([langs.take(pa.array(done + words.text[first])), before, pa.array(share.astype(np.int32)),
                                 phrases(words, first + size - 1, 1), pa.array(counts.astype(np.int64))], names)
                 shorter = total
             n = np.bincount(words.text, minlength=len(part)).astype(np.int64)
@@ -137,9 +138,12 @@ def _stripes(batches: Iterator[pa.RecordBatch], sieves: list, common: np.ndarray
 
 
 def _gathered(counts: pa.Table) -> pa.Table:
-    """One row for each stripe: the next words and their counts as lists."""
-    found = counts.group_by(["lang", "phrase", "share"], use_threads=False).aggregate([("next", "list"), ("count", "list")])
-    return found.select(["lang", "phrase", "share", "next_list", "count_list"]).rename_columns(["lang", "phrase", "share", "next", "count"])
+    """One row for each share: its stripes one after another, as lists of phrases,
+    next words and counts."""
+    columns = ["phrase", "next", "count"]
+    counts = counts.sort_by([(name, "ascending") for name in ("lang", "share", "phrase")])
+    found = counts.group_by(["lang", "share"], use_threads=False).aggregate([(name, "list") for name in columns])
+    return found.select(["lang", "share", *(f"{name}_list" for name in columns)]).rename_columns(["lang", "share", *columns])
 
 
 def _sieve(keys: DataFrame) -> np.ndarray:
@@ -170,11 +174,10 @@ def count_phrases(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int =
         sieves.append(rows.sparkSession.sparkContext.broadcast(_sieve(keys)))
     told = np.concatenate(common).astype(np.uint64)
     stripes = rows.mapInArrow(lambda batches: fold(_stripes(batches, sieves, told), ["count"], shape=_gathered),
-                              "lang string, phrase string, share int, next array<string>, count array<long>")
+                              "lang string, share int, phrase array<string>, next array<string>, count array<long>")
     # Tasks have added up what they could, so stripes are dealt out before they are merged.
-    counts = (stripes.repartition("lang", "phrase", "share")
-              .select("lang", "phrase", "share", F.explode(F.arrays_zip("next", "count")).alias("of"))
-              .groupBy("lang", "phrase", "share", F.col("of.next").alias("next")).agg(F.sum("of.count").alias("count"))
+    counts = (stripes.repartition("lang", "share").select("lang", "share", F.explode(F.arrays_zip("phrase", "next", "count")).alias("of"))
+              .groupBy("lang", "share", F.col("of.phrase").alias("phrase"), F.col("of.next").alias("next")).agg(F.sum("of.count").alias("count"))
               .where(F.col("count") >= min_count))
     phrase = F.when(F.col("phrase") == "", F.col("next")).otherwise(F.concat_ws(" ", "phrase", "next"))
     size = F.when(phrase == "", 0).otherwise(F.size(F.split(phrase, " ")))
