@@ -569,6 +569,13 @@ def finding_severity_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     return run(findings, t.documents(), t.billing_groups())
 
 
+def audit_finding_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Findings per rule keyword and discharge month over all yearly audits."""
+    t = ClinicalTables(spark, data_dir)
+    audit = A.Audit(t.documents(), t.billing_groups(), t.rules(), A.yearly_periods(FIRST_YEAR, LAST_YEAR), STRICT_TAGS)
+    return A.finding_trend(audit, audit.findings())
+
+
 # ----------------------------------------------------- ingest and export
 
 def document_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

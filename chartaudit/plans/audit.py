@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartaudit.functions.codes import codes_overlap
-from chartaudit.functions.dates import check_period, day_as_written, format_day
+from chartaudit.functions.dates import REPORT_DATE_FORMAT, check_period, day_as_written, format_day
 from chartaudit.operators.intervals import LOOKBACK_DAYS, LOOKBACK_TYPE, place_in_stays
 from chartaudit.operators.rules import clean_rules
 from chartaudit.operators.stays import period_groups, period_stays
@@ -191,6 +191,21 @@ def finding_summary(findings: DataFrame) -> DataFrame:
                  F.count_distinct("patient_ipp").alias("patients")))
 
 
+def finding_trend(audit: Audit, findings: DataFrame) -> DataFrame:
+    """Findings of each rule keyword by discharge month, against the stays audited:
+    keyword, month, findings, flagged_stays, audited_stays and rate (flagged of
+    audited). Every keyword has a row for each month with an audited stay."""
+    keywords = [F.lit(r["keyword"]) for r in audit.keywords().collect()]
+    months = (audit.stays().groupBy(F.date_format("sortie", "yyyy-MM").alias("month"))
+              .agg(F.count_distinct("code_visite").alias("audited_stays"))
+              .withColumn("keyword", F.explode(F.array(*keywords).cast("array<string>"))))
+    found = (findings.groupBy("keyword", F.date_format(F.to_date("sortie", REPORT_DATE_FORMAT), "yyyy-MM").alias("month"))
+             .agg(F.count(F.lit(1)).alias("findings"), F.count_distinct("code_visite").alias("flagged_stays")))
+    return (months.join(found, ["keyword", "month"], "left").fillna(0, ["findings", "flagged_stays"])
+            .select("keyword", "month", "findings", "flagged_stays", "audited_stays",
+                    (F.col("flagged_stays") / F.col("audited_stays")).alias("rate")))
+
+
 def coding_gap_rate(audit: Audit, findings: DataFrame) -> DataFrame:
     """Share of eligible stays of each billing group with a finding."""
     stays = (audit.stays().join(audit.groups(), ["period_start", "code_visite"], "left")

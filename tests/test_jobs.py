@@ -120,6 +120,14 @@ def test_monitoring(spark, folder):
         ("9", True, False, "A", None): 1, ("2", True, True, "C", "B"): 1, ("3", False, True, None, "B"): 1}
 
 
+def test_finding_trend(spark, folder):
+    t = jobs.ClinicalTables(spark, folder)
+    run = audit.Audit(t.documents(), t.billing_groups(), t.rules(), audit.yearly_periods(2023, 2024))
+    # Two equal rule rows double the findings, not the stays; stay 3 is too short to be audited.
+    assert rows(audit.finding_trend(run, run.findings())) == {
+        ("anémie", "2024-03", 4, 1, 2, 0.5): 1, ("anémie fièvre", "2024-03", 2, 1, 2, 0.5): 1, ("ictère", "2024-03", 0, 0, 2, 0.0): 1}
+
+
 def test_ingest(spark, folder, scratch):
     t = jobs.ClinicalTables(spark, folder)
     for _ in range(2):  # a rerun replaces the tables
