@@ -80,61 +80,88 @@ def patient_ingest(patients: DataFrame, out_dir: str) -> DataFrame:
 
 # --------------------------------------------------------- latest tables
 
-#: Parts of a merged table by the hash of its key; a merge rewrites those it touches.
-BUCKETS = 64
+#: Fewest and most parts of a merged table by the hash of its key, and the rows that a
+#: part and a file should have. A merge rewrites only the parts it touches.
+MIN_BUCKETS, MAX_BUCKETS = 64, 1 << 16
+BUCKET_ROWS, FILE_ROWS = 1_000_000, 100_000
+#: A table is dealt anew when it should have this many times its parts.
+REGROW = 4
 
 
-def _versions(spark, target_dir: str) -> tuple[int, dict[int, str]]:
-    """The highest version number in use, and for each bucket its folder in the
-    latest version that was written to the end."""
+def _versions(spark, target_dir: str) -> tuple[int, int, dict[int, str]]:
+    """The highest version number in use, the number of buckets, and for each
+    bucket its folder in the latest version that was written to the end.
+
+    A version is stored as ``v<number>/_buckets=<n>/_key_hash=<bucket>``. One
+    with another number of buckets than before holds the whole table."""
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(target_dir)
+    Path = jvm.org.apache.hadoop.fs.Path
+    path = Path(target_dir)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
-        return 0, {}
-    names = sorted(n for s in fs.listStatus(path) if (n := s.getPath().getName()).startswith("v") and n[1:].isdigit())
-    latest = {}
-    for name in names:
-        folder = jvm.org.apache.hadoop.fs.Path(f"{target_dir}/{name}")
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")):
-            for part in fs.listStatus(folder):
-                if (bucket := part.getPath().getName()).startswith("_key_hash="):
-                    latest[int(bucket.partition("=")[2])] = f"{target_dir}/{name}/{bucket}"
-    return int(names[-1][1:]) if names else 0, latest
+        return 0, 0, {}
+
+    def parts(folder: str, key: str) -> dict[int, str]:
+        names = [s.getPath().getName() for s in fs.listStatus(Path(folder))]
+        return {int(n.removeprefix(key)): f"{folder}/{n}" for n in names if n.startswith(key) and n.removeprefix(key).isdigit()}
+
+    versions, buckets, latest = parts(target_dir, "v"), 0, {}
+    for _, folder in sorted(versions.items()):
+        if fs.exists(Path(folder, "_SUCCESS")):
+            for count, dealt in parts(folder, "_buckets=").items():
+                latest = (latest if count == buckets else {}) | parts(dealt, "_key_hash=")
+                buckets = count
+    return max(versions, default=0), buckets, latest
 
 
 def current_version(spark, target_dir: str) -> DataFrame | None:
     """The table that :func:`merge_latest` keeps; None before the first merge
     that was written to the end."""
-    _, latest = _versions(spark, target_dir)
+    *_, latest = _versions(spark, target_dir)
     return spark.read.parquet(*latest.values()) if latest else None
 
 
+def _bucket_count(rows: int, bucket_rows: int) -> int:
+    """The power of two that gives a bucket about ``bucket_rows`` rows or fewer."""
+    return min(MAX_BUCKETS, max(MIN_BUCKETS, 1 << (rows // bucket_rows).bit_length()))
+
+
 def merge_latest(batch: DataFrame, target_dir: str, key: list[str], rank: F.Column,
-                 fingerprint: F.Column) -> DataFrame:
+                 fingerprint: F.Column, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Upsert ``batch`` into the table at ``target_dir``, keeping per key the
     row with the greatest ``rank`` and the set of distinct source-row
     ``fingerprint`` values seen.
 
     A merge writes the buckets it touches to a new numbered folder and changes
-    no other. What an interrupted merge left is ignored. The result does not
-    depend on batch order or repetition."""
+    no other. The number of buckets follows the rows of the table: once it should
+    be ``REGROW`` times what it is, the merge deals the whole table anew. Large
+    buckets are written by several tasks. What an interrupted merge left is
+    ignored. The result does not depend on batch order or repetition."""
     spark = batch.sparkSession
     payload = batch.columns
-    bucket = F.pmod(F.xxhash64(*key), F.lit(BUCKETS)).cast("int")
+    number, buckets, latest = _versions(spark, target_dir)
+    hashed = F.xxhash64(*key)
     incoming = batch.select(*payload, rank.alias("_rank"), F.array(fingerprint).alias("_seen"))
-    number, latest = _versions(spark, target_dir)
-    touched = {row[0] for row in incoming.select(bucket).distinct().collect()}  # at most BUCKETS
-    earlier = [path for b, path in latest.items() if b in touched]
+    stored = spark.read.parquet(*latest.values()).count() if latest else 0  # from the files' footers
+    # Counted by the finest parts, since coarser ones follow from them.
+    arrived = {row[0]: row[1] for row in batch.groupBy(F.pmod(hashed, F.lit(MAX_BUCKETS)).cast("int")).count().collect()}
+    total = stored + sum(arrived.values())
+    if (wanted := _bucket_count(total, bucket_rows)) >= max(1, buckets) * REGROW:
+        buckets, earlier = wanted, list(latest.values())
+    else:
+        touched = {part % buckets for part in arrived}
+        earlier = [path for bucket, path in latest.items() if bucket in touched]
     rows = spark.read.parquet(*earlier).unionByName(incoming) if earlier else incoming
     merged = rows.groupBy(*key).agg(
         F.max_by(F.struct(*[c for c in payload if c not in key]), "_rank").alias("_row"),
         F.max("_rank").alias("_rank"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("_seen")))).alias("_seen"))
     out = merged.select(*key, "_row.*", "_rank", "_seen").select(*payload, "_rank", "_seen")
-    if touched or not latest:
-        (out.withColumn("_key_hash", bucket).repartition("_key_hash").write.mode("errorifexists")
-         .partitionBy("_key_hash").parquet(f"{target_dir}/v{number + 1:06d}"))
+    if arrived or not latest:
+        files = 1 + total // buckets // FILE_ROWS
+        (out.withColumns({"_buckets": F.lit(buckets), "_key_hash": F.pmod(hashed, F.lit(buckets)).cast("int")})
+         .repartition("_key_hash", F.pmod(F.hash(*key), F.lit(files))).write.mode("errorifexists")
+         .partitionBy("_buckets", "_key_hash").parquet(f"{target_dir}/v{number + 1:06d}"))
     table = current_version(spark, target_dir)
     return out if table is None else table
 

@@ -31,6 +31,32 @@ def test_version_merge_covers_every_version_and_ignores_unfinished_ones(spark, s
     assert ingest.current_version(spark, target).count() == 3
 
 
+def test_a_small_batch_rewrites_only_its_parts_until_the_table_outgrows_them(spark, scratch):
+    target = os.path.join(scratch, "latest")
+
+    def merge(ids, version):
+        batch = spark.createDataFrame([(i, version) for i in ids], "id int, version int")
+        table = ingest.merge_latest(batch, target, ["id"], F.col("version"), F.col("version"), bucket_rows=10)
+        return {r["id"]: r["version"] for r in table.collect()}
+
+    def written(number):
+        (dealt,) = [d for d in os.listdir(f"{target}/v{number:06d}") if d.startswith("_buckets=")]
+        return dealt, len([d for d in os.listdir(f"{target}/v{number:06d}/{dealt}")])
+
+    expected = dict.fromkeys(range(500), 1)
+    assert merge(range(500), 1) == expected
+    assert written(1) == ("_buckets=64", 64)
+    assert merge([7], 2) == expected | {7: 2}
+    assert written(2) == ("_buckets=64", 1)
+    assert merge([7], 1) == expected | {7: 2}
+    everything = expected | {7: 2} | dict.fromkeys(range(500, 3000), 3)
+    assert merge(range(500, 3000), 3) == everything
+    assert written(4)[0] == "_buckets=512"
+    assert merge([], 4) == everything
+    assert merge([8, 9], 5) == everything | {8: 5, 9: 5}
+    assert written(5)[1] <= 2
+
+
 def test_stay_table_keeps_the_latest_row_of_each_stay(spark, scratch):
     docs = docs_frame(spark, [
         stay("S1", "P1", "2024-01-01", "2024-01-05", diagnoses=["C50.9"], context="2024_06", indexed_at="2024-02-01 00:00:00"),
