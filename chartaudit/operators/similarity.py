@@ -1,6 +1,8 @@
 """Near-duplicate texts: token shingles, MinHash signatures and banded
 locality-sensitive hashing, with the exact Jaccard index verified on the
-candidate pairs only.
+candidate pairs only. Texts with equal shingle sets are compared once and
+expanded into pairs at the end, so a letter copied a thousand times costs one
+comparison with each of its neighbours.
 
 Signatures are per-document minima of K universal hashes over the
 document's shingle hashes, computed by one grouped aggregation over the
@@ -19,7 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartaudit.functions.text import tokens
-from chartaudit.operators.joins import null_safe_join
 
 #: Prime modulus of the universal hash family (2^31 - 1).
 PRIME = 2_147_483_647
@@ -60,22 +61,23 @@ def near_duplicates(docs: DataFrame, key: Sequence[str] = ("id", "ipp"), text: s
     # shingles would be pushed below the projection and re-tokenise the
     # text inside every window.
     tokenised = docs.select(*key, tokens(text).alias("_tokens")).where(F.size("_tokens") > 0)
-    sets = tokenised.select(*key, shingle_hashes("_tokens", width).alias("shingles"))
-    sets = materialize(sets, "shingle-sets")
-    exploded = sets.select(*key, F.explode("shingles").alias("h"))
-    sigs = minhash_signatures(exploded, key, bands * rows)
-    band_rows = sigs.select(*key, F.posexplode(F.transform(
+    texts = tokenised.select(*key, F.array_sort(shingle_hashes("_tokens", width)).alias("shingles"))
+    texts = materialize(texts.withColumn("same", F.sha2(F.to_json(F.struct("shingles")), 256)), "shingle-sets")
+    sets = materialize(texts.select("same", "shingles").dropDuplicates(["same"]), "distinct-shingle-sets")
+    sigs = minhash_signatures(sets.select("same", F.explode("shingles").alias("h")), ["same"], bands * rows)
+    band_rows = sigs.select("same", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda b: F.xxhash64(F.slice("signature", b * rows + 1, rows)))).alias("band", "bucket"))
-    a = band_rows.select(*[F.col(k).alias(f"{k}_a") for k in key], "band", "bucket")
-    b = band_rows.select(*[F.col(k).alias(f"{k}_b") for k in key], "band", "bucket")
-    before = F.struct(*[F.col(f"{k}_a") for k in key]) < F.struct(*[F.col(f"{k}_b") for k in key])
-    candidates = a.join(b, ["band", "bucket"]).where(before).select(
-        *[f"{k}_a" for k in key], *[f"{k}_b" for k in key]).distinct()
-    sa = sets.select(*[F.col(k).alias(f"{k}_a") for k in key], F.col("shingles").alias("_sa"))
-    sb = sets.select(*[F.col(k).alias(f"{k}_b") for k in key], F.col("shingles").alias("_sb"))
-    scored = (null_safe_join(null_safe_join(candidates, sa, [f"{k}_a" for k in key]), sb, [f"{k}_b" for k in key])
-              .withColumn("similarity", F.size(F.array_intersect("_sa", "_sb"))
-                          / F.size(F.array_union("_sa", "_sb"))))
-    return scored.where(F.col("similarity") >= threshold).select(
-        *[f"{k}_a" for k in key], *[f"{k}_b" for k in key], "similarity")
+    other = band_rows.withColumnRenamed("same", "like")
+    candidates = band_rows.join(other, ["band", "bucket"]).where("same < like").select("same", "like").distinct()
+    scored = (candidates.join(sets, "same").join(sets.select(F.col("same").alias("like"), F.col("shingles").alias("_other")), "like")
+              .select("same", "like", (F.size(F.array_intersect("shingles", "_other"))
+                                       / F.size(F.array_union("shingles", "_other"))).alias("similarity"))
+              .where(F.col("similarity") >= threshold))
+    copied = texts.groupBy("same").count().where("count > 1").select("same", F.col("same").alias("like"), F.lit(1.0).alias("similarity"))
+    members = texts.select("same", F.struct(*key).alias("a"))
+    pairs = (scored.unionByName(copied).join(members, "same")
+             .join(members.select(F.col("same").alias("like"), F.col("a").alias("b")), "like")
+             .where((F.col("same") != F.col("like")) | (F.col("a") < F.col("b")))
+             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "similarity").where("a < b"))
+    return pairs.select(*[F.col(f"a.{k}").alias(f"{k}_a") for k in key], *[F.col(f"b.{k}").alias(f"{k}_b") for k in key], "similarity")

@@ -138,27 +138,29 @@ def stay_document_coverage(docs: DataFrame, lookback_type: str = LOOKBACK_TYPE,
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Connected components of an undirected graph given as (src, dst)
-    string pairs: (node, label) with label the smallest node of the
-    component. Minimum-label propagation until no label changes; each round
-    is checkpointed so the lineage stays short."""
+    string pairs: (node, label) with label the smallest node of the component.
+
+    Each round has two steps. First every node links its larger neighbours to the
+    smallest node it knows, then its smaller ones. Long chains fold up, so the
+    number of rounds grows with the logarithm of the longest chain. Each round is
+    stored, so the lineage stays short."""
     checkpoint_root(edges.sparkSession)
-    both = (edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .distinct())
-    both = materialize(both, "graph-edges")
-    labels = (both.groupBy(F.col("src").alias("node"))
-              .agg(F.least(F.min("dst"), F.first("src")).alias("label")))
-    labels = materialize(labels, "graph-labels")
+    links = edges.where("src <> dst").select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("label"))
+    links = materialize(links.distinct(), "graph-links")
+    before = None
     while True:
-        proposed = (both.join(labels.withColumnRenamed("node", "dst"), "dst")
-                    .groupBy(F.col("src").alias("node")).agg(F.min("label").alias("_p")))
-        updated = (labels.join(proposed, "node", "left")
-                   .select("node", F.least("label", F.coalesce("_p", "label")).alias("label"),
-                           (F.coalesce("_p", "label") < F.col("label")).alias("_changed")))
-        updated = materialize(updated, "graph-labels")
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels
+        both = links.unionByName(links.select(F.col("label").alias("node"), F.col("node").alias("label")))
+        smallest = both.groupBy("node").agg(F.least("node", F.min("label")).alias("_least"))
+        links = (both.where("label > node").join(smallest, "node")
+                 .select(F.col("label").alias("node"), F.col("_least").alias("label")).distinct())
+        smallest = links.groupBy("node").agg(F.min("label").alias("_least"))
+        links = (links.join(smallest, "node").where("label <> _least").select(F.col("label").alias("node"), F.col("_least").alias("label"))
+                 .unionByName(smallest.withColumnRenamed("_least", "label")).distinct())
+        links = materialize(links, "graph-links")
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("node", "label").cast("decimal(38,0)"))).first()
+        if now == before:
+            return links.unionByName(links.select(F.col("label").alias("node"), "label").distinct())
+        before = now
 
 
 def patient_identity_groups(docs: DataFrame, ignored: Sequence[str] = (PLACEHOLDER_IPP,)) -> DataFrame:

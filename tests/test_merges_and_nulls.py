@@ -96,6 +96,17 @@ def test_null_patients_are_equal_to_each_other(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_of_copied_texts_equal_all_pairs(spark):
+    words = [f"mot{i}" for i in range(60)]
+    texts = [words, words, words, words + ["fin"], words[:-1], words[:-1], words[:30], ["court"], ["court", "court"], ["autre"]]
+    docs = docs_frame(spark, [doc(f"D{9 - i}", None if i % 2 else "P", texte=" ".join(t)) for i, t in enumerate(texts)])
+    sets = {(f"D{9 - i}", None if i % 2 else "P"): {tuple(t[k:k + 5]) for k in range(len(t) - 4)} or set(t) for i, t in enumerate(texts)}
+    expected = {(*a, *b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a in sets for b in sets if a[0] < b[0]}
+    found = near_duplicates(docs).collect()
+    assert {tuple(r)[:4]: r["similarity"] for r in found} == {pair: s for pair, s in expected.items() if s >= 0.8}
+    assert len(found) == len({tuple(r)[:4] for r in found})
+
+
 def test_line_ends_and_blank_lines_do_not_count_as_differences(spark):
     files = [("referentiels/a.csv", b"x;y\r\n1;2\r\n3;4\r\n"), ("output/a.csv", b"x;y\n1;2\n\n3;4\n"),
              ("referentiels/b.csv", b"x;y\r\n1;2\r\n"), ("output/b.csv", b"x;y\r\n1;9\r\n")]

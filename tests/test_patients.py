@@ -104,3 +104,22 @@ def test_identity_groups(spark):
                               doc("D4", "e"), doc("D4", "000000000X"), doc("D5", "f"), doc("D5", None)])
     got = {r["ipp"]: (r["group_ipp"], r["group_size"]) for r in P.patient_identity_groups(docs).collect()}
     assert got == {"a": ("a", 3), "b": ("a", 3), "c": ("a", 3)}
+
+
+def test_components_of_long_chains_stars_and_loops(spark):
+    draw = random.Random(4)
+    names = [f"n{i:03d}" for i in range(300)]
+    draw.shuffle(names)
+    chain = list(zip(names[:150], names[1:150]))
+    star = [(names[150], other) for other in names[151:200]]
+    loose = [(draw.choice(names[200:]), draw.choice(names[200:])) for _ in range(60)]
+    edges = chain + star + [(b, a) for a, b in star] + loose
+    group = {n: {n} for edge in edges for n in edge}
+    for a, b in edges:
+        if group[a] is not group[b]:
+            merged = group[a] | group[b]
+            for n in merged:
+                group[n] = merged
+    found = {r["node"]: r["label"] for r in P.connected_components(spark.createDataFrame(edges, "src string, dst string")).collect()}
+    assert found == {n: min(g) for n, g in group.items() if len(g) > 1}
+    assert P.connected_components(spark.createDataFrame([], "src string, dst string")).count() == 0
