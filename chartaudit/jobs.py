@@ -30,6 +30,7 @@ AUDIT_TAGS = ("SANS_NEGATION",)
 VIEWER_URL = "https://dossier.example/document/"
 #: Years covered by the multi-period audit.
 FIRST_YEAR, LAST_YEAR = 2019, 2024
+ALL_YEARS = (f"{FIRST_YEAR}-01-01", f"{LAST_YEAR}-12-31")
 
 
 def _audit(spark: SparkSession, data_dir: str, rules: DataFrame | None = None) -> A.Audit:
@@ -576,6 +577,45 @@ def audit_finding_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.finding_trend(audit, audit.findings())
 
 
+def unsupported_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billed codes of all years that no report of their stay confirms."""
+    from chartaudit.plans.coding_support import unsupported_codes as run
+
+    t = ClinicalTables(spark, data_dir)
+    return run(t.documents(), t.rules(), *ALL_YEARS, STRICT_TAGS)
+
+
+def copied_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Findings of all yearly audits, told apart by whether their sentence was
+    copied from an earlier report."""
+    from chartaudit.plans.coding_support import copied_evidence as run
+
+    t = ClinicalTables(spark, data_dir)
+    findings = A.multi_period_audit(t.documents(), t.billing_groups(), t.rules(), FIRST_YEAR, LAST_YEAR, STRICT_TAGS)
+    return run(findings, t.documents())
+
+
+def chronic_code_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chronic diagnoses coded on earlier stays and missing from a later one."""
+    from chartaudit.plans.follow_up import chronic_code_gaps as run
+
+    return run(_docs(spark, data_dir), *ALL_YEARS)
+
+
+def cancer_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient's tumours with first stay, treatments, spread and record."""
+    from chartaudit.plans.follow_up import cancer_registry as run
+
+    return run(_docs(spark, data_dir))
+
+
+def weight_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stays with a marked weight loss in the reports and no malnutrition code."""
+    from chartaudit.plans.follow_up import weight_loss_audit as run
+
+    return run(_docs(spark, data_dir), *ALL_YEARS)
+
+
 # ----------------------------------------------------- ingest and export
 
 def document_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

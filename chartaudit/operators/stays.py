@@ -67,15 +67,19 @@ def dated_stays(stays: DataFrame) -> DataFrame:
             .where(F.col("entreele").isNotNull() & F.col("sortie").isNotNull()))
 
 
-def eligibility(min_days: int = MIN_STAY_DAYS,
-                procedures: Iterable[str] = RADIOTHERAPY_PROCEDURES,
-                diagnosis_pattern: str = RADIOTHERAPY_DIAGNOSIS):
+def radiotherapy(procedures: Iterable[str] = RADIOTHERAPY_PROCEDURES,
+                 diagnosis_pattern: str = RADIOTHERAPY_DIAGNOSIS):
+    """Predicate over flattened stays: radiotherapy by procedure or diagnosis."""
+    found = F.coalesce(F.col("diagcodes").rlike(diagnosis_pattern), F.lit(False))
+    for marker in procedures:
+        found = found | F.col("actes").contains(marker)
+    return found
+
+
+def eligibility(min_days: int = MIN_STAY_DAYS, **markers):
     """Predicate over dated stays: longer than ``min_days`` days and not a
     radiotherapy stay."""
-    cond = F.datediff("sortie", "entreele") > min_days
-    for marker in procedures:
-        cond = cond & ~F.col("actes").contains(marker)
-    return cond & ~F.coalesce(F.col("diagcodes").rlike(diagnosis_pattern), F.lit(False))
+    return (F.datediff("sortie", "entreele") > min_days) & ~radiotherapy(**markers)
 
 
 def eligible_stays(docs: DataFrame, start: str, end: str, **rules) -> DataFrame:

@@ -1,5 +1,6 @@
 """Help for those who keep the rules and code the stays: words that could become
-rule keywords, and what a missing code could be worth."""
+rule keywords, what a missing code could be worth, codes that no report confirms,
+and findings that rest on copied sentences."""
 
 from __future__ import annotations
 
@@ -9,13 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartaudit.functions.codes import code_category, code_list, diagnosis_codes, strip_namespace, STAY_ID_PREFIX
-from chartaudit.functions.dates import day_as_written
+from chartaudit.functions.dates import REPORT_DATE_FORMAT, day_as_written
 from chartaudit.functions.text import tokens
 from chartaudit.operators.documents import drop_copies
 from chartaudit.operators.intervals import place_in_stays
+from chartaudit.operators.joins import null_safe_join
 from chartaudit.operators.rules import clean_rules, rule_clauses
-from chartaudit.operators.sentences import explode_sentences, free_of_tags
+from chartaudit.operators.sentences import explode_sentences, free_of_tags, has_all_tags
 from chartaudit.operators.stays import dated_stays, extract_stays, stay_documents
+from chartaudit.plans.audit import Audit
+from chartaudit.plans.follow_up import stay_diagnoses
+from chartaudit.plans.patients import PLACEHOLDER_IPP, reports
 from chartaudit.session import broadcast_if_small, materialize
 from chartaudit.sources.tables import version
 
@@ -96,3 +101,54 @@ def finding_severity_gain(findings: DataFrame, docs: DataFrame, billing_groups:
     return asked.join(peers, ["codes", "root"], "left").select(
         "code_visite", "ghm_code", "keyword", "codes", "level", F.coalesce("peers", F.lit(0)).cast("long").alias("peers"),
         "peer_level", (F.col("peer_level") - F.col("level")).alias("gain"))
+
+
+def unsupported_codes(docs: DataFrame, rules: DataFrame, start: str, end: str, tags: Sequence[str]) -> DataFrame:
+    """Diagnosis codes of eligible stays that a rule knows and no report of the stay
+    confirms: patient_ipp, code_visite, code, reports and unclear.
+
+    A report confirms a code with a sentence that matches a keyword for it and is
+    free of all ``tags``. ``reports`` counts the reports of the stay; ``unclear`` the
+    sentences that match but lack a tag. Stays without reports stay in, with zeros."""
+    stay = ["patient_ipp", "code_visite"]
+    audit = Audit(docs, None, rules, [(start, end)], (), max_period_days=None)
+    known = clean_rules(audit.rules).select("keyword", F.explode("rule_codes").alias("named")).distinct()
+    codes = null_safe_join(stay_diagnoses(docs), audit.stays().select(*stay).distinct(), stay, "left_semi")
+    covered = (codes.withColumn("named", F.explode(F.array_distinct(F.array("code", F.substring("code", 1, 3)))))
+               .join(broadcast_if_small(known), "named").select(*stay, "code", "keyword").distinct())
+    covered = materialize(covered, "covered-codes")
+    sentences = (audit.pairs().groupBy(*stay, "keyword", "id", "offset").agg(F.max(has_all_tags("tagSans", tags)).alias("clear")))
+    # Hits have a patient, so a stay without one meets none of them.
+    judged = (covered.join(sentences, [*stay, "keyword"]).groupBy(*stay, "code")
+              .agg(F.max("clear").alias("confirmed"), F.count_distinct(F.when(~F.col("clear"), F.struct("id", "offset"))).alias("unclear")))
+    placed = place_in_stays(audit.stays(), reports(docs)).groupBy(*stay).agg(F.count_distinct("id").alias("reports"))
+    return (covered.select(*stay, "code").distinct().join(placed, stay, "left").join(judged, [*stay, "code"], "left")
+            .where(~F.coalesce("confirmed", F.lit(False)))
+            .select(*stay, "code", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("reports", "unclear")]))
+
+
+def copied_evidence(findings: DataFrame, docs: DataFrame) -> DataFrame:
+    """Findings of an audit with the patient's earlier reports that hold the same
+    sentence: earlier_reports, first_day and copied.
+
+    Sentences are the same if their words are, in order. A report is earlier if it
+    precedes both the admission and the finding's own report. The placeholder
+    patient is left out."""
+    day = lambda name: F.to_date(name, REPORT_DATE_FORMAT).alias(name)
+    words = F.sha2(F.array_join(tokens("sentence"), " "), 256).alias("words")
+    key = ["patient_ipp", "code_visite", "entreele", "id", "date_doc", "keyword", "sentence"]
+    found = (findings.where(F.col("patient_ipp") != PLACEHOLDER_IPP)
+             .select("patient_ipp", "code_visite", day("entreele"), "id", day("date_doc"), "keyword", "sentence").distinct())
+    found = materialize(found.withColumn("words", words), "distinct-findings")
+    written = version(docs).where(F.col("source") == "CR").join(
+        broadcast_if_small(found.select(F.col("patient_ipp").alias("ipp")).distinct()), "ipp", "left_semi")
+    earlier = (explode_sentences(written, ("id", "ipp", "dateDebut"), with_labels=False, subfields=("sentence",))
+               .select(F.col("ipp").alias("patient_ipp"), words, F.col("id").alias("earlier"), day_as_written("dateDebut").alias("day"))
+               .where(F.col("day").isNotNull())
+               .join(found.select("patient_ipp", "words").distinct(), ["patient_ipp", "words"], "left_semi").distinct())
+    matches = (found.join(earlier, ["patient_ipp", "words"])
+               .where((F.col("earlier") != F.col("id")) & (F.col("day") < F.least("entreele", "date_doc")))
+               .groupBy(*key).agg(F.count_distinct("earlier").alias("earlier_reports"), F.min("day").alias("first_day")))
+    return found.join(matches, key, "left").select(
+        *key, F.coalesce("earlier_reports", F.lit(0)).cast("long").alias("earlier_reports"), "first_day",
+        F.col("first_day").isNotNull().alias("copied"))
