@@ -30,6 +30,8 @@ AUDIT_TAGS = ("SANS_NEGATION",)
 VIEWER_URL = "https://dossier.example/document/"
 #: Years covered by the multi-period audit.
 FIRST_YEAR, LAST_YEAR = 2019, 2024
+#: Patients last seen before this day are purged.
+PURGE_BEFORE = "2024-01-01"
 ALL_YEARS = (f"{FIRST_YEAR}-01-01", f"{LAST_YEAR}-12-31")
 
 
@@ -616,6 +618,30 @@ def weight_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return run(_docs(spark, data_dir), *ALL_YEARS)
 
 
+def rule_precision_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each rule's findings whose sentence is a hypothesis or history."""
+    t = ClinicalTables(spark, data_dir)
+    return A.rule_precision_review(A.Audit(t.documents(), t.billing_groups(), t.rules(),
+                                           A.yearly_periods(FIRST_YEAR, LAST_YEAR), AUDIT_TAGS))
+
+
+def study_prescreening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adults with breast cancer and bone metastases, without heart failure."""
+    from chartaudit.plans.follow_up import study_prescreening as run
+
+    t = ClinicalTables(spark, data_dir)
+    return run(t.documents(), t.patients(), "C50", '"métastases osseuses"', "I50", 18)
+
+
+def retention_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients not seen since ``PURGE_BEFORE``; the tables without them are
+    written to a folder of their own."""
+    from chartaudit.plans.retention import retention_purge as run
+
+    t = ClinicalTables(spark, data_dir)
+    return run(t.documents(), t.patients(), t.billing_groups(), PURGE_BEFORE, work_dir(spark, "retention_purge"))
+
+
 # ----------------------------------------------------- ingest and export
 
 def document_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,7 +102,7 @@ class Audit:
     def keywords(self) -> DataFrame:
         return self.rules.select("keyword").where(F.col("keyword").isNotNull()).distinct()
 
-    def hits(self, within_stay_days: bool = True) -> DataFrame:
+    def hits(self, within_stay_days: bool = True, carried_tags: bool = False) -> DataFrame:
         """Search hits of every rule keyword for patients with an eligible
         stay, with the report day (first ten characters of dateDebut).
 
@@ -115,15 +115,17 @@ class Audit:
         if within_stay_days:
             spans = (stays.groupBy("patient_ipp")
                      .agg(F.date_sub(F.min("entreele"), lookback).alias("_lo"), F.max("sortie").alias("_hi")))
-            hits = search_sentences(self.docs, self.keywords(), tag_free_of=self.tags, spans=self._small(spans))
+            hits = search_sentences(self.docs, self.keywords(), tag_free_of=self.tags, spans=self._small(spans),
+                                    carried_tags=carried_tags)
         else:
             cohort = stays.select(F.col("patient_ipp").alias("ipp")).distinct()
-            hits = search_sentences(self.docs, self.keywords(), tag_free_of=self.tags, patients=cohort)
+            hits = search_sentences(self.docs, self.keywords(), tag_free_of=self.tags, patients=cohort,
+                                    carried_tags=carried_tags)
         return hits.drop("patient_ipp").withColumn("day", day_as_written("dateDebut"))
 
-    def pairs(self) -> DataFrame:
+    def pairs(self, **hits) -> DataFrame:
         """(eligible stay, hit) pairs of one patient placed by date."""
-        return place_in_stays(self.stays(), self.hits(), lookback_type=self.lookback_type,
+        return place_in_stays(self.stays(), self.hits(**hits), lookback_type=self.lookback_type,
                               lookback_days=self.lookback_days)
 
     def findings(self, base_url: str = "", with_period: bool = False) -> DataFrame:
@@ -135,15 +137,20 @@ class Audit:
         return findings_from_pairs(pairs, self.groups(), self.rules, base_url, with_period)
 
 
-def findings_from_pairs(pairs: DataFrame, groups: DataFrame, rules: DataFrame, base_url: str = "",
-                        with_period: bool = False) -> DataFrame:
+def missing_codes(pairs: DataFrame, groups: DataFrame, rules: DataFrame) -> DataFrame:
     """Attach billing groups (by period and stay) and every rule row of the
     hit's keyword to (stay, hit) pairs, and keep a row unless one of the
     rule's codes is an item of the stay's diagnosis codes."""
     grouped = pairs.join(groups, ["period_start", "code_visite"], "left")
     clean = clean_rules(rules).select("keyword", "codes", "rule_codes")
     joined = grouped.join(broadcast_if_small(clean), "keyword")
-    kept = joined.where(~codes_overlap("diagcodes", "rule_codes"))
+    return joined.where(~codes_overlap("diagcodes", "rule_codes"))
+
+
+def findings_from_pairs(pairs: DataFrame, groups: DataFrame, rules: DataFrame, base_url: str = "",
+                        with_period: bool = False) -> DataFrame:
+    """The findings table of (stay, hit) pairs, see :func:`missing_codes`."""
+    kept = missing_codes(pairs, groups, rules)
     return kept.select(
         *(["period_start"] if with_period else []),
         "patient_ipp", F.col("code_visite").cast("string").alias("code_visite"),
@@ -206,6 +213,19 @@ def finding_trend(audit: Audit, findings: DataFrame) -> DataFrame:
                     (F.col("flagged_stays") / F.col("audited_stays")).alias("rate")))
 
 
+def rule_precision_review(audit: Audit) -> DataFrame:
+    """For each rule (keyword, codes) its findings, those whose sentence carries a
+    hypothesis or a history tag, and the share with either. Rules without findings
+    stay in, with zeros and a null share."""
+    carries = lambda tag: F.coalesce(F.array_contains("tagAvec", tag), F.lit(False))
+    found = missing_codes(audit.pairs(carried_tags=True), audit.groups(), audit.rules)
+    counts = (found.select("keyword", "codes", carries("AVEC_HYPOTHESE").alias("h"), carries("AVEC_ATCD").alias("p"))
+              .groupBy("keyword", "codes").agg(F.count("*").alias("findings"), F.count_if("h").alias("hypothesis"),
+                                               F.count_if("p").alias("history"), F.count_if(F.col("h") | F.col("p")).alias("doubtful")))
+    return (audit.rules.distinct().join(counts, ["keyword", "codes"], "left").fillna(0, ["findings", "hypothesis", "history", "doubtful"])
+            .withColumn("doubtful_share", F.when(F.col("findings") > 0, F.col("doubtful") / F.col("findings"))))
+
+
 def coding_gap_rate(audit: Audit, findings: DataFrame) -> DataFrame:
     """Share of eligible stays of each billing group with a finding."""
     stays = (audit.stays().join(audit.groups(), ["period_start", "code_visite"], "left")

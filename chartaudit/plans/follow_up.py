@@ -1,6 +1,6 @@
 """What a patient's stays and reports say when read together over the years:
-chronic diagnoses that a later stay lacks, tumours and their treatment, and
-weight lost before a stay.
+chronic diagnoses that a later stay lacks, tumours and their treatment, weight
+lost before a stay, and whether a patient may fit a study.
 
 All work is per patient. Rows without a patient, and the placeholder patient who
 stands for many people, are left out, so the rows of one patient stay few."""
@@ -121,3 +121,24 @@ def weight_loss_audit(docs: DataFrame, start: str, end: str, least_pct: int = 10
             .agg(F.max(F.struct(pct.alias("loss_pct"), "to_day", "from_day", "from_kg", "to_kg")).alias("most"))
             .select("patient_ipp", "code_visite", "most.from_day", F.col("most.from_kg").cast("double").alias("from_kg"),
                     "most.to_day", F.col("most.to_kg").cast("double").alias("to_kg"), "most.loss_pct"))
+
+
+def study_prescreening(docs: DataFrame, patients: DataFrame, category: str, keyword: str, excluded: str, least_age: int,
+                       tags: Sequence[str] = ("SANS_NEGATION", "SANS_HYPOTHESE", "SANS_FAMILIAL")) -> DataFrame:
+    """Patients with a dated stay coded with ``category``, and whether they may fit a
+    study: patient_ipp, first_day, age (that year; null if unknown), mentions
+    (sentences with ``keyword`` that are free of ``tags``), excluded (a stay has the
+    ``excluded`` category) and fits."""
+    coded = lambda name: F.array_contains(F.split("diagcodes", ","), name)
+    people = (_of_one_person(extract_stays(version(docs))).groupBy("patient_ipp")
+              .agg(F.min(F.when(coded(category), day_as_written("entreele"))).alias("first_day"), F.max(coded(excluded)).alias("excluded"))
+              .where(F.col("first_day").isNotNull()))
+    people = materialize(people, "study-patients")
+    mentions = (search_sentences(docs, [keyword], patients=people.select(F.col("patient_ipp").alias("ipp")), tag_free_of=tags)
+                .groupBy("patient_ipp").agg(F.count("*").alias("mentions")))
+    born = (version(patients).groupBy(F.col("ipp").alias("patient_ipp")).agg(F.max("identite.anneeNaissance").alias("born")))
+    old_enough = F.coalesce(F.col("age") >= least_age, F.lit(False))
+    return (people.join(born, "patient_ipp", "left").join(mentions, "patient_ipp", "left").fillna(0, ["mentions"])
+            .withColumn("age", F.year("first_day") - F.col("born"))
+            .select("patient_ipp", "first_day", "age", "mentions", "excluded",
+                    (old_enough & (F.col("mentions") > 0) & ~F.col("excluded")).alias("fits")))

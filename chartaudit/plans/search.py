@@ -49,7 +49,8 @@ def search_sentences(docs: DataFrame, keywords: DataFrame | Iterable[str], *,
                      sources: Sequence[str] | None = SEARCH_SOURCES,
                      types: Sequence[str] | None = None, ids: Sequence[str] | None = None,
                      tag_with: Sequence[str] = (), tag_free_of: Sequence[str] = (),
-                     context: str | None = CURRENT, spans: DataFrame | None = None) -> DataFrame:
+                     context: str | None = CURRENT, spans: DataFrame | None = None,
+                     carried_tags: bool = False) -> DataFrame:
     """Sentences of a cohort's documents matching keywords and carrying the
     required context tags, with their document's fields.
 
@@ -58,7 +59,8 @@ def search_sentences(docs: DataFrame, keywords: DataFrame | Iterable[str], *,
     table as read. ``spans`` (patient_ipp, _lo, _hi) optionally keeps only
     documents whose day (as written) falls in their patient's span; it is
     applied as a semi join before any sentence is unnested. ``context=None``
-    searches every collection version and adds its name to the hits."""
+    searches every collection version and adds its name to the hits;
+    ``carried_tags`` adds the tags that each sentence carries, ``tagAvec``."""
     spark = docs.sparkSession
     own = ["context"] if context is None else []
     fields = ["id", "ipp", "indexed_at", "source", "dateDebut", "titre", "service", "providerOrganisation", *own]
@@ -74,13 +76,14 @@ def search_sentences(docs: DataFrame, keywords: DataFrame | Iterable[str], *,
         day = day_as_written("dateDebut")
         d = d.join(spans, (F.col("ipp") == F.col("patient_ipp")) & day.between(F.col("_lo"), F.col("_hi")),
                    "left_semi")
-    needed = ["sentence", "sentence_order", "tagSans"] + (["tagAvec"] if tag_with else [])
+    needed = ["sentence", "sentence_order", "tagSans"] + (["tagAvec"] if tag_with or carried_tags else [])
     sentences = explode_sentences(d, fields=fields, subfields=needed)
     sentences = free_of_tags(with_tags(sentences, tag_with), tag_free_of)
-    sentences = sentences.drop("tagAvec", "sentence_type")
+    sentences = sentences.drop("sentence_type", *([] if carried_tags else ["tagAvec"]))
     clauses = rule_clauses(keyword_frame(spark, keywords))
     hits = keyword_matches(sentences, clauses, distinct_on=["id", "ipp", "indexed_at", "offset", *own])
-    return hits.select(*HIT_COLUMNS[:10], F.col("ipp").alias("patient_ipp"), *HIT_COLUMNS[11:], "indexed_at", *own)
+    return hits.select(*HIT_COLUMNS[:10], F.col("ipp").alias("patient_ipp"), *HIT_COLUMNS[11:], "indexed_at", *own,
+                       *(["tagAvec"] if carried_tags else []))
 
 
 def search_result(hits: DataFrame) -> DataFrame:

@@ -5,7 +5,9 @@ import datetime as dt
 
 import pytest
 
-from chartaudit.plans import coding_support, follow_up
+from chartaudit.plans import audit, coding_support, follow_up, retention
+from chartaudit.sources.schemas import BILLING_GROUP, PATIENT
+from chartaudit.sources.tables import ClinicalTables
 from tests.helpers import doc, docs_frame, sentence, stay
 
 YEARS = ("2019-01-01", "2024-12-31")
@@ -102,3 +104,53 @@ def test_findings_on_copied_sentences(spark):
         (*head, "CR_9", day("2020-01-12"), "anémie", "Anémie, fatigue.", 2, day("2020-01-02"), True),
         (*head, "CR_9", day("2020-01-12"), "anémie", "Anémie.", 0, None, False),
         (*head, "CR_1", day("2020-01-02"), "anémie", "Anémie, fatigue.", 0, None, False)], key=str)
+
+
+def record(ipp, *stays, born=1950, context="current"):
+    return {"ipp": ipp, "context": context, "identite": None if born is None else {"sexe": "F", "anneeNaissance": born, "codePostal": None},
+            "sejours": [{"code_visite": c, "entreele": a, "sortie": b, "documents": None, "ecartsExamen": None} for c, a, b in stays] or None,
+            "updated_at": dt.datetime(2024, 7, 1)}
+
+
+def test_rules_whose_findings_are_doubtful(spark):
+    rules = spark.createDataFrame([("anémie", "D64"), ("anémie", "D64"), ("anémie", "D50"), ("fièvre", "R50"), ("ictère", None), (None, None)],
+                                  "keyword string, codes string")
+    carrying = lambda text, *tags: sentence(text, ("SANS_NEGATION",), tags)
+    docs = [stay("1", "A", "2020-01-01", "2020-01-09", ["D50.9"]),
+            doc("CR_1", "A", date="2020-01-02T10:00:00Z", sentences=[
+                carrying("Anémie."), carrying("Anémie ?", "AVEC_HYPOTHESE"), carrying("Anémie connue ?", "AVEC_HYPOTHESE", "AVEC_ATCD"), sentence("Anémie", ())])]
+    docs[1]["phrases"][0]["tagAvec"] = None
+    groups = spark.createDataFrame([("1", "05M091", "label", day("2020-01-09"), dt.datetime(2024, 7, 1))], BILLING_GROUP)
+    review = audit.rule_precision_review(audit.Audit(docs_frame(spark, docs + docs), groups, rules, audit.yearly_periods(2019, 2021)))
+    assert collected(review) == sorted([("anémie", "D64", 6, 4, 2, 4, 4 / 6), ("anémie", "D50", 0, 0, 0, 0, None), ("fièvre", "R50", 0, 0, 0, 0, None),
+                                        ("ictère", None, 0, 0, 0, 0, None), (None, None, 0, 0, 0, 0, None)], key=str)
+
+
+def test_patients_who_may_fit_a_study(spark):
+    coded = lambda code, ipp, *codes, start="2020-01-01": stay(code, ipp, start, "2020-01-02", codes)
+    docs = [coded("1", "A", "C50.9"), coded("2", "A", "C50", start="2019-05-01"), coded("3", "B", "C50.9"), coded("4", "B", "I50.1", start="2020-02-30"),
+            coded("5", "C", "C50.9"), coded("6", "D", "C50.9", start="2020-02-30"), coded("7", "E", "C50.1"), coded("8", NOBODY, "C50"), coded("9", None, "C50"), coded("10", "F", "C51")]
+    free = ("SANS_NEGATION", "SANS_HYPOTHESE", "SANS_FAMILIAL")
+    docs += [note(f"CR_{ipp}", ipp, "2010-01-01", "Métastases osseuses.", "Osseuses, métastases.", tags=free) for ipp in "ABC"]
+    docs.append(note("CR_E", "E", "2010-01-01", "Métastases osseuses ?"))
+    people = [record("A", born=2001), record("A", born=2001), record("B"), record("C", born=None), record("E"), record("C", context="2024_06")]
+    found = follow_up.study_prescreening(docs_frame(spark, docs), spark.createDataFrame(people, PATIENT), "C50", '"métastases osseuses"', "I50", 18)
+    assert collected(found) == [("A", day("2019-05-01"), 18, 1, False, True), ("B", day("2020-01-01"), 70, 1, True, False),
+                                ("C", day("2020-01-01"), None, 1, False, False), ("E", day("2020-01-01"), 70, 0, False, False)]
+
+
+def test_purge_of_patients_not_seen_since_a_day(spark, scratch):
+    docs = [note("CR_1", "A", "2020-01-01"), note("CR_1", "A", "2020-01-01"), note("CR_1", "B", "2020-01-01"), stay("1", "A", "2020-01-01", "2020-01-05"),
+            stay("2", "A", "2020-01-01", "2020-01-05"), note("CR_2", "B", "2019-01-01", context="2024_06"), note("CR_3", NOBODY, "2010-01-01"), note("CR_4", None, "2010-01-01"),
+            note("CR_5", "C", "2020-02-30"), stay("3", "D", "2023-12-30", "2024-01-01"), note("CR_6", "E", "2023-12-31")]
+    people = [record("A", ("4", "2021-01-01", "2021-01-02")), record("B", ("2", "2020-01-01", "2024-05-01")), record("C"), record("F", ("1", "2020-01-01", None), ("5", None, None))]
+    billed = [(code, "05M091", None, day("2020-01-05"), dt.datetime(2024, 7, 1)) for code in ("1", "1", "2", "3", "4", "5", "6")]
+    tables = docs_frame(spark, docs), spark.createDataFrame(people, PATIENT), spark.createDataFrame(billed, BILLING_GROUP)
+    assert collected(retention.retention_purge(*tables, "2024-01-01", f"{scratch}/first")) == [
+        ("A", day("2021-01-02"), 4, 1, 3), ("E", day("2023-12-31"), 1, 0, 0), ("F", day("2020-01-01"), 0, 1, 3)]
+    left = ClinicalTables(spark, f"{scratch}/first")
+    left = left.documents(), left.patients(), left.billing_groups()
+    gone = [lambda r: r["ipp"] in ("A", "E", "F"), lambda r: r["ipp"] in ("A", "E", "F"), lambda r: r["code_visite"] in ("1", "4", "5")]
+    for before, after, removed in zip(tables, left, gone):
+        assert sorted(map(str, after.collect())) == sorted(str(r) for r in before.collect() if not removed(r))
+    assert retention.retention_purge(*left, "2024-01-01", f"{scratch}/second").count() == 0
