@@ -3,10 +3,9 @@
 Each vector is projected to eight random directions and falls into the cell of
 the nearest point of the E8 lattice, the densest packing of that dimension.
 Several such tables are used, and in each a vector also visits the cells
-nearest to it. The larger the table, the fuller its cells, so the vectors of a
-crowded cell are projected once more and fall into cells within it. Vectors that
-meet in a cell are compared by cosine. What meets gives the components; links are
-then counted within components."""
+nearest to it. All vectors that meet in a cell are compared by cosine, however many
+they are, so whether two vectors are linked does not depend on the others. What
+meets gives the components; links are then counted within components."""
 
 from __future__ import annotations
 
@@ -27,12 +26,8 @@ TABLES = 6
 PROBES = 3
 #: Size of a cell, as a share of the usual length of a projected unit vector.
 CELL = 0.5
-#: Vectors in a cell from which on it is divided by a second lattice.
+#: Vectors in a cell or component from which on they are compared in several pieces of work.
 CROWDED = 1024
-#: Projections that crowded cells draw from.
-TURNS = 64
-#: Vectors of one cell or component that are compared in one piece of work.
-BLOCK = 1024
 
 
 def _roots() -> np.ndarray:
@@ -90,11 +85,11 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _in_blocks(rows: DataFrame, key: str) -> DataFrame:
+def _in_blocks(rows: DataFrame, key: str, size: int = CROWDED) -> DataFrame:
     """``rows`` (key, node, ...) dealt out so that each two rows of a key meet
-    in a group ``(key, i, j)`` and no group has much over two blocks. Keys with
-    one row are left out."""
-    blocks = rows.groupBy(key).agg(F.count("*").alias("n")).where("n > 1").select(key, F.ceil(F.col("n") / BLOCK).alias("blocks"))
+    in a group ``(key, i, j)`` and no group has much over two blocks of ``size``.
+    Keys with one row are left out."""
+    blocks = rows.groupBy(key).agg(F.count("*").alias("n")).where("n > 1").select(key, F.ceil(F.col("n") / size).alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
     return (rows.join(blocks, key).withColumn("own", own)
             .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
@@ -129,7 +124,7 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.93, crowded: int =
     Rows that repeat a vec_id count as one vector that has all their links; rows
     without one are returned without links or component, and kept. Vectors are
     compared with those of the same length. Cells of more than ``crowded`` vectors
-    are divided."""
+    are compared in several pieces of work, with the same result."""
     number = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     usable = (F.col("vec_id").isNotNull() & F.col("label").isNotNull() & F.forall("embedding", number)
               & F.exists("embedding", lambda x: x != 0))
@@ -152,16 +147,6 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.93, crowded: int =
                                            pa.array(np.tile(np.arange(keys.shape[1]) % (PROBES + 1) > 0, len(keys)))],
                                           ["cell", "node", "visits"])
 
-    def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Cells draw from a few projections, so that two vectors that one of them parts may meet in another cell.
-        for batch in batches:
-            kinds = batch.column("embedding").value_lengths().to_numpy().astype(np.int64) * TURNS + batch.column("turn").to_numpy()
-            for kind in np.unique(kinds):
-                part = pa.Table.from_batches([batch]).filter(pa.array(kinds == kind)).combine_chunks().to_batches()[0]
-                found = cells(_unit(_matrix(part.column("embedding"))), 1, 100 + int(kind) % TURNS)
-                parents = part.column("cell").to_numpy().astype(np.uint64)
-                yield placed(mix(found.astype(np.uint64) ^ mix(parents)[:, None]), part.column("node"))
-
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches, ["cell", "i", "j"]):
             nodes = group["node"].to_numpy()
@@ -190,23 +175,11 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.93, crowded: int =
                 links[at] = meet @ copies[at]
             yield pa.RecordBatch.from_arrays([group["key"].combine_chunks(), pa.array(links)], ["key", "links"])
 
-    def met_in(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Cells with their vectors, and those where two or more meet. Visitors only
-        matter in cells that are someone's own."""
-        dealt = materialize(rows.groupBy("cell", "node").agg(F.min("visits").alias("visits")), "cells")
-        return dealt, dealt.groupBy("cell").agg(F.min("visits").alias("visits"), F.count("*").alias("n")).where("not visits and n > 1")
-
-    dealt, owned = met_in(equal.mapInArrow(deal, "cell long, node long, visits boolean"))
-    owned = materialize(owned, "shared-cells")
-    met = dealt.join(owned.where(F.col("n") <= crowded), "cell", "left_semi").select("cell", "node")
-    full = owned.where(F.col("n") > crowded)
-    if not full.isEmpty():
-        turn = F.pmod(F.xxhash64("cell"), F.lit(TURNS)).alias("turn")
-        inside = (dealt.join(full, "cell", "left_semi").join(equal.select("node", "embedding"), "node")
-                  .select("cell", turn, "node", "embedding"))
-        dealt, owned = met_in(inside.mapInArrow(divide, "cell long, node long, visits boolean"))
-        met = met.union(dealt.join(owned, "cell", "left_semi").select("cell", "node"))
-    met = _in_blocks(met, "cell")
+    dealt = materialize(equal.mapInArrow(deal, "cell long, node long, visits boolean")
+                        .groupBy("cell", "node").agg(F.min("visits").alias("visits")), "cells")
+    # Visitors only matter in cells that are someone's own.
+    owned = dealt.groupBy("cell").agg(F.min("visits").alias("visits"), F.count("*").alias("n")).where("not visits and n > 1")
+    met = _in_blocks(dealt.join(owned, "cell", "left_semi").select("cell", "node"), "cell", crowded)
     edges = (met.join(equal.select("node", "embedding"), "node").repartition("cell", "i", "j").sortWithinPartitions("cell", "i", "j")
              .select("cell", "i", "j", "node", "embedding").mapInArrow(join, "a long, b long"))
     roots = connected(edges)

@@ -135,3 +135,16 @@ def test_similar_vectors_in_crowded_cells(spark):
         assert len(found) == 3000 and sum(found[k + 1500] == k for k in range(1500)) >= 0.93 * 1500, crowded
     empty = embeddings.near_duplicates(table.limit(0))
     assert empty.count() == 0
+
+
+def test_links_do_not_depend_on_how_full_a_cell_is(spark):
+    """Pairs just above the threshold are the same in cells compared whole and in pieces."""
+    draw = np.random.default_rng(6)
+    base, other = draw.standard_normal((2, 400, 64))
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    other -= (other * base).sum(axis=1, keepdims=True) * base
+    near = 0.932 * base + np.sqrt(1 - 0.932 ** 2) * other / np.linalg.norm(other, axis=1, keepdims=True)
+    rows = [(k, v.tolist(), 1) for k, v in enumerate(np.vstack([base, near]))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    whole, pieces = (sorted(map(tuple, embeddings.near_duplicates(table, crowded=n).collect())) for n in (embeddings.CROWDED, 2))
+    assert whole == pieces
