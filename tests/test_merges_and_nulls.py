@@ -12,6 +12,7 @@ from chartaudit.plans.reconcile import dataset_diff, text_diff
 from chartaudit.plans.search import nested_match
 from chartaudit.sources.files import rule_workbook_rows
 from chartaudit.sources.sinks import export_workbooks
+from chartaudit.sources.workbook import read_sheet, sheet_names
 from tests.helpers import doc, docs_frame, sentence, stay
 
 
@@ -78,6 +79,23 @@ def test_workbooks_hold_every_finding_and_never_share_a_name(spark, scratch):
     assert {r["keyword"] for r in rule_workbook_rows(files).collect()} == {"a", "b"}
 
 
+def test_workbooks_are_written_in_pieces_and_leave_other_files_alone(spark, scratch):
+    os.makedirs(os.path.join(scratch, "_parts"))
+    kept = os.path.join(scratch, "_parts", "notes.txt")
+    open(kept, "w").close()
+    rows = [("a", f"{k:02d} <&") for k in range(12)] + [("b", None)]
+    books = export_workbooks(spark.createDataFrame(rows, "ghm_code string, keyword string"), scratch,
+                             ["ghm_code", "keyword"], max_rows=7, piece_rows=3).collect()
+    assert {b["ghm_code"]: b["findings"] for b in books} == {"a": 12, "b": 1}
+    with open(next(b["file_path"] for b in books if b["ghm_code"] == "a"), "rb") as file:
+        content = file.read()
+    first, second = (read_sheet(content, name) for name in sheet_names(content))
+    assert [number for number, _ in first] == list(range(1, 9)) and [number for number, _ in second] == list(range(1, 7))
+    assert [cells[1] for _, cells in first[1:] + second[1:]] == [keyword for _, keyword in rows[:12]]
+    assert os.listdir(os.path.join(scratch, "_parts")) == ["notes.txt"]
+    assert sorted(os.listdir(scratch)) == ["_parts", "ghm_a.xlsx", "ghm_b.xlsx"]
+
+
 def test_nested_match_reads_tumour_records_and_needs_one_sentence_for_all(spark):
     docs = docs_frame(spark, [
         doc("FT_1", "P1", source="Fiche tumeur", sentences=[sentence("Aplasie notée.")]),
