@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from chartaudit.plans.prediction import diagnosis_code_prediction
+from chartaudit.plans.stay_terms import stay_terms
 from tests.helpers import doc, docs_frame, sentence, stay
 
 
@@ -25,3 +26,13 @@ def test_suggests_code_seen_with_token_in_past_stays(spark):
     got = {(r["code_visite"], r["code"]) for r in out.where(F.col("rank") == 1).collect()}
     assert ("N1", "D61.9") in got or ("N1", "D61") in got
     assert not any(v == "N2" and c in ("D61.9", "D61") for v, c in got)
+
+
+def test_stays_with_equal_days_share_one_set_of_terms(spark):
+    rows = [stay(f"S{k}", "000000000X", "2024-01-01", "2024-01-05") for k in range(20)]
+    rows += [stay("T", "000000000X", "2024-01-04", "2024-01-09"), stay("U", "P", "2024-01-01", "2024-01-05")]
+    rows += [doc("A", "000000000X", date="2024-01-02", sentences=[sentence("Fièvre."), sentence("Toux.", tags_free=None)]),
+             doc("B", "000000000X", date="2024-01-05", sentences=[sentence("Aplasie, fièvre.")])]
+    stays, terms = stay_terms(docs_frame(spark, rows), ["SANS_NEGATION"])
+    assert sorted(map(tuple, stays.collect())) == [*sorted((f"S{k}", "S0") for k in range(20)), ("T", "T")]
+    assert sorted(map(tuple, terms.collect())) == [("S0", "aplasie"), ("S0", "fievre"), ("T", "aplasie"), ("T", "fievre")]
