@@ -24,6 +24,14 @@ def test_prefix_within_matches_window(spark):
     assert got.exceptAll(ref).count() == 0 and ref.exceptAll(got).count() == 0
 
 
+def test_counting_leaves_rows_where_they_are(spark):
+    df = spark.createDataFrame([(g, k) for g in ("a", "b", None) for k in range(40)], "g string, k int")
+    out = prefix_within(df, ["g"], ["k"], {"seq": ("count", None, True), "before": ("count", None, False)}, partitions=5)
+    assert all(r["seq"] == r["k"] + 1 and r["before"] == r["k"] for r in out.collect()) and out.count() == 120
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan and "strategy=broadcast" in plan
+
+
 def test_prefix_within_keeps_every_row_of_many_and_of_null_groups(spark):
     # Enough rows that range boundaries come from a sample.
     df = spark.range(200_000).select(F.when(F.col("id") % 3 > 0, F.col("id") % 1000).alias("g"), F.xxhash64("id").alias("k"))
