@@ -4,6 +4,7 @@ written by hand. Patients and texts are made up."""
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from chartaudit.plans import audit, coding_support, follow_up, retention
 from chartaudit.sources.schemas import BILLING_GROUP, PATIENT
@@ -90,6 +91,20 @@ def test_codes_that_no_report_confirms(spark):
     assert found == sorted([("A", "1", "D61.9", 2, 3), ("B", "2", "D50.9", 2, 1), ("B", "2", "D64", 2, 1), (None, "3", "D64.8", 0, 0)], key=str)
 
 
+def test_reports_of_a_stay_are_counted_by_day(spark):
+    rows = [(f"CR_{k}", "A", day("2020-01-02"), "Consultation", False) for k in range(50)]
+    rows += [("CR_X", "A", day(f"2020-01-0{k}"), None, False) for k in (3, 3, 4)]
+    found = coding_support._by_day(spark.createDataFrame(rows, "id string, ipp string, day date, type string, clear boolean"), ["id"])
+    assert collected(found.select(F.col("day").cast("string"), "n", "item.id")) == [
+        ("2020-01-02", 50, None), ("2020-01-03", 0, "CR_X"), ("2020-01-04", 0, "CR_X")]
+    # A stay with two rows, and a report that moved to another day of it.
+    rules = spark.createDataFrame([("aplasie", "D61.9")], "keyword string, codes string")
+    docs = [stay("1", "A", "2020-01-01", "2020-01-09", ["D61.9"]), stay("1", "A", "2020-01-01", "2020-01-10", ["D61.9"], indexed_at="2024-07-01 00:00:00"),
+            note("CR_1", "A", "2020-01-02", "Aplasie ?", tags=None), note("CR_1", "A", "2020-01-03", "Aplasie ?", tags=None, indexed_at="2024-07-01 00:00:00"),
+            note("CR_2", "A", "2020-01-02", "Aplasie ?", "Aplasie.", tags=None)]
+    assert collected(coding_support.unsupported_codes(docs_frame(spark, docs), rules, *YEARS, CLEAR)) == [("A", "1", "D61.9", 2, 3)]
+
+
 def test_findings_on_copied_sentences(spark):
     finding = lambda ipp, id_, written, text: (ipp, "1", "10/01/2020", id_, written, "anémie", text)
     findings = spark.createDataFrame(
