@@ -57,6 +57,13 @@ def test_recovered_tags_of_odd_rows(spark):
     assert context_tags.context_tag_recovery(spark.createDataFrame([], TAGGED)).count() == 0
 
 
+def test_words_of_a_sentence_are_found_once(spark):
+    frame = spark.createDataFrame([("Pas de fièvre 39", "texte")], "sentence string, sentence_type string")
+    features = frame.select(context_tags._features().alias("features"))
+    assert set(features.first()[0]) == {"pas", "de", "fievre", "0", "pas de", "de fievre", "fievre 0", "^pas", "#texte"}
+    assert features._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
+
+
 def test_patient_records(spark):
     rows = [
         stay("2", "A", "2024-03-01", "2024-03-10"), stay("1", "A", "2024-03-05", "2024-03-20"), stay("1", "A", "2024-03-05", "2024-03-20"),
