@@ -82,6 +82,25 @@ def test_patient_records(spark):
     }
 
 
+def test_stays_meet_the_days_of_documents(spark, monkeypatch):
+    """No step makes a row for each document in each stay."""
+    rows = [stay(f"{i:02}", patients.PLACEHOLDER_IPP, "2024-03-01", "2024-03-20") for i in range(20)]
+    rows += [doc(f"CR_{i:02}", patients.PLACEHOLDER_IPP, date="2024-03-06T10:00:00Z") for i in range(30)]
+    rows += [doc("CR_00", patients.PLACEHOLDER_IPP, date=date) for date in ("2024-03-07T10:00:00Z", "2024-05-01T10:00:00Z")]
+    stored, store = [], patients.materialize
+
+    def counted(df, label):
+        table = store(df, label)
+        stored.append(table.count())
+        return table
+
+    monkeypatch.setattr(patients, "materialize", counted)
+    record, = patients.patient_record_rebuild(docs_frame(spark, rows)).collect()
+    ids = [f"CR_{i:02}" for i in range(30)]
+    assert [(s["code_visite"], s["documents"]) for s in record["sejours"]] == [(f"{i:02}", ids) for i in range(20)]
+    assert record["autres_documents"] == [] and max(stored) <= len(rows)
+
+
 def test_every_document_stands_in_its_patients_record(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/clinical_docs.parquet")
     expected = defaultdict(set)
